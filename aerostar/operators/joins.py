@@ -1,0 +1,26 @@
+"""Joins against dimension-like tables with a checked broadcast.
+
+A side is broadcast only after its row count has been measured against a
+bound.  Larger sides go through a shuffle join, where adaptive execution
+splits skewed partitions of the large side (one site can hold a large share
+of all readings) and can still switch to a broadcast once real sizes are
+known.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension that may be shipped to every task.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def maybe_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
+    return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def lookup(left: DataFrame, dim: DataFrame, on: list[str] | Column, how: str = "left",
+           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    return left.join(maybe_broadcast(dim, max_rows), on, how)
