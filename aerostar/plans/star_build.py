@@ -219,3 +219,28 @@ def facts_of(keyed: KeyedLines, extra: list[str] | None = None) -> DataFrame:
     """The fact table of keyed lines (nine fact columns plus ``extra``)."""
     facts = unpivot_facts(keyed.lines, keyed.bands, keyed.dim_wavelength, extra)
     return facts.select(*FACT_COLUMNS, *(extra or []))
+
+
+LONG_COLUMNS = [
+    "src_seq", "batch_no", "AERONET_Site", "Date", "Time", "Wavelength_nm", "Spectral_Band", "Sensitive_Aerosol",
+    "AOD_Value", "Particle_type", "Angstrom_Exponent", "Precipitable_Water", "Latitude", "Longitude", "Elevation",
+]
+
+
+def long_readings(wide: DataFrame, bands: list[str]) -> DataFrame:
+    """One row per non-missing band cell of each typed line, negatives clipped to 0.
+
+    Band labels are literals per band, folded into the plan as constants.
+    """
+    cells = F.array(*[
+        F.struct(
+            F.lit(float(config.band_wavelength(b))).alias("Wavelength_nm"),
+            F.lit(S.spectral_band(config.band_wavelength(b))).alias("Spectral_Band"),
+            F.lit(S.sensitive_aerosol(config.band_wavelength(b))).alias("Sensitive_Aerosol"),
+            F.col(b).alias("__v"),
+        )
+        for b in bands
+    ])
+    keep = [c for c in LONG_COLUMNS if c not in ("Wavelength_nm", "Spectral_Band", "Sensitive_Aerosol", "AOD_Value")]
+    out = wide.select(*keep, F.inline(F.filter(cells, lambda c: c["__v"].isNotNull())))
+    return out.withColumn("AOD_Value", S.clip_negative("__v")).select(*LONG_COLUMNS)

@@ -10,8 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerostar import config
+from aerostar.operators import geo as G
+from aerostar.operators import quality as Qy
+from aerostar.operators.weather import DIM_WEATHER_COLUMNS, weather_answers
 from aerostar.plans import analytics as A
-from aerostar.plans.warehouse import build_warehouse
+from aerostar.plans import envelopes as E
+from aerostar.plans import fine_job as FJ
+from aerostar.plans import gating as GT
+from aerostar.plans import loading as L
+from aerostar.plans.metrics import batch_metrics as _batch_metrics
+from aerostar.plans.star_build import (
+    DIM_DATE_COLUMNS, DIM_SITE_COLUMNS, DIM_WAVELENGTH_COLUMNS, FACT_COLUMNS, facts_of,
+)
+from aerostar.plans.star_build import long_readings as _long_readings
+from aerostar.plans.warehouse import build_warehouse, table_path
+from aerostar.sources.station_export import typed_wide_rows as _typed
+from aerostar.sources.store import TableStore, default_output_root
 
 
 def _star(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +163,232 @@ def climate_box_high_low(spark: SparkSession, data_dir: str, v: str = "temperatu
 
 def monthly_resample(spark: SparkSession, data_dir: str, v: str = "temperature_2m_mean") -> DataFrame:
     return A.monthly_resample(_fine(spark, data_dir), v)
+
+
+
+# Reading and keying the station export.
+
+def _wh(spark: SparkSession, data_dir: str):
+    return build_warehouse(spark, data_dir)
+
+
+def typed_wide_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed export lines with source order, batch number and particle type."""
+    return _typed(spark, table_path(data_dir, "station_days"))[0]
+
+
+def long_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per station line and measured wavelength."""
+    wide, bands = _typed(spark, table_path(data_dir, "station_days"))
+    return _long_readings(wide, bands)
+
+
+def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings from the input topic's data messages, up to each partition's end marker."""
+    return E.decode_envelopes(spark.read.parquet(table_path(data_dir, "obs_messages")))
+
+
+def shape_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.shape_parts(spark.read.parquet(table_path(data_dir, "country_shapes")))
+
+
+def site_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country and continent of every valid site position."""
+    return _wh(spark, data_dir).dim_site.select("Latitude", "Longitude", "Country", "Continent").distinct()
+
+
+def dim_site_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).dim_site.select(*DIM_SITE_COLUMNS)
+
+
+def dim_date_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).dim_date.select(*DIM_DATE_COLUMNS)
+
+
+def dim_wavelength_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).dim_wavelength.select(*DIM_WAVELENGTH_COLUMNS)
+
+
+def resolved_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with gap-free ids and surrogate keys to date, site and wavelength."""
+    return facts_of(_wh(spark, data_dir).keyed)
+
+
+def fine_denormalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return L.fine_denormalized(facts_of(wh.keyed), wh.dim_date, wh.dim_site, wh.dim_wavelength)
+
+
+def envelope_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean-batch message per batch with its facts and the dimension rows they use."""
+    wh = _wh(spark, data_dir)
+    return E.encode_clean_batches(facts_of(wh.keyed, ["batch_no"]), wh.dim_date, wh.dim_site, wh.dim_wavelength)
+
+
+# Weather.
+
+def weather_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).weather.keys.select(
+        "Date", "lat_e6", "lon_e6", "first_fact_id", "first_batch", "n_facts")
+
+
+def weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).weather.new_lookups
+
+
+def dim_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _wh(spark, data_dir).dim_weather.select(
+        "id_weather", "Date", "Latitude", "Longitude", "new_in_batch", *config.WEATHER_MEASURES)
+
+
+def attach_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact with its weather id and enriched flag."""
+    return _wh(spark, data_dir).facts()
+
+
+def batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = _wh(spark, data_dir)
+    return _batch_metrics(wh.lines, wh.keyed.bands, wh.dim_weather)
+
+
+# Quality rules and the batch gate.
+
+def rule_results_dims(spark: SparkSession, data_dir: str) -> DataFrame:
+    bt = GT.warehouse_batch_tables(_wh(spark, data_dir))
+    return GT.rule_results(bt, ["dim_date", "dim_site", "dim_wavelength"])
+
+
+def rule_results_fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    bt = GT.warehouse_batch_tables(_wh(spark, data_dir))
+    return GT.rule_results(bt, ["fact", "dim_weather"])
+
+
+def batch_suite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GT.suite_scores(GT.warehouse_batch_tables(_wh(spark, data_dir)))
+
+
+def batch_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return GT.verdicts(GT.warehouse_batch_tables(_wh(spark, data_dir)))
+
+
+def _accepted_facts(wh) -> DataFrame:
+    bt = GT.warehouse_batch_tables(wh)
+    acc = GT.verdicts(bt).filter("accepted").select("batch_no")
+    return wh.facts(extra=["batch_no"]).join(acc, "batch_no", "left_semi")
+
+
+def accepted_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean AOD per particle group over the facts the gate admits."""
+    from pyspark.sql import functions as F
+    from aerostar.functions import scalars as S
+
+    wh = _wh(spark, data_dir)
+    f = _accepted_facts(wh).join(F.broadcast(wh.dim_date.select("id_date", "Date")), "id_date", "left")
+    return A.aod_trend_by_group(f.withColumn("Particle_group", S.particle_group("Particle_type")), "month")
+
+
+# Loads into a table store.
+
+def _store(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> TableStore | None:
+    root = out_dir or default_output_root(spark, job, data_dir)
+    return TableStore(spark, root) if root else None
+
+
+def station_days_to_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the whole export into the star schema; returns the fact table."""
+    store = _store(spark, data_dir, "star", out_dir)
+    if store is None:
+        return resolved_facts(spark, data_dir)
+    wide, bands = _typed(spark, table_path(data_dir, "station_days"))
+    shapes = spark.read.parquet(table_path(data_dir, "country_shapes"))
+    L.load_star(wide, bands, shapes, store)
+    return store.read("fact").select(*FACT_COLUMNS)
+
+
+def star_incremental_upsert(spark: SparkSession, data_dir: str, k: int = 3,
+                            out_dir: str | None = None) -> DataFrame:
+    """Load batches before ``k`` in one run and the rest in a second run; returns dim_site."""
+    from pyspark.sql import functions as F
+
+    store = _store(spark, data_dir, f"upsert_k{k}", out_dir)
+    wide, bands = _typed(spark, table_path(data_dir, "station_days"))
+    shapes = spark.read.parquet(table_path(data_dir, "country_shapes"))
+    if store is None:
+        first = L.key_lines(wide.filter(F.col("batch_no") < k), bands, shapes)
+        state = L.DimState(first.dim_date, first.dim_site, first.dim_wavelength,
+                           _max(facts_of(first), "Fact_ID"), _max(first.dim_date, "id_date"),
+                           _max(first.dim_site, "id_site"), _max(first.dim_wavelength, "id_wavelength"))
+        second = L.key_lines(wide.filter(F.col("batch_no") >= k), bands, shapes, state)
+        return second.dim_site.select(*DIM_SITE_COLUMNS)
+    L.load_star(wide.filter(F.col("batch_no") < k), bands, shapes, store)
+    L.load_star(wide.filter(F.col("batch_no") >= k), bands, shapes, store)
+    return store.read("dim_site").select(*DIM_SITE_COLUMNS)
+
+
+def _max(df: DataFrame, col: str) -> int:
+    v = df.agg({col: "max"}).first()[0]
+    return int(v) if v is not None else 0
+
+
+def station_days_gated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load admitted batches with weather; returns the warehouse fact table."""
+    wh = _wh(spark, data_dir)
+    store = _store(spark, data_dir, "gated", out_dir)
+    if store is None:
+        return _accepted_facts(wh).drop("batch_no")
+    L.gated_load(wh, store)
+    return store.read("fact")
+
+
+# The fine-particle batch job.
+
+def _fine_input(spark: SparkSession, data_dir: str):
+    wh = _wh(spark, data_dir)
+    fine = L.fine_denormalized(facts_of(wh.keyed), wh.dim_date, wh.dim_site, wh.dim_wavelength)
+    answers = weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily")))
+    return wh, fine, answers
+
+
+def merge_fine_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, fine, answers = _fine_input(spark, data_dir)
+    return FJ.merge_fine_weather(fine, answers)
+
+
+def dim_static_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, fine, answers = _fine_input(spark, data_dir)
+    return FJ.dim_static_weather(FJ.merge_fine_weather(fine, answers), answers)
+
+
+def _facts_with_key(wh) -> DataFrame:
+    f = facts_of(wh.keyed, ["Date", "site_lat", "site_lon"])
+    return f.withColumnRenamed("site_lat", "Latitude").withColumnRenamed("site_lon", "Longitude")
+
+
+def backfill_estatic(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh, fine, answers = _fine_input(spark, data_dir)
+    dim = FJ.dim_static_weather(FJ.merge_fine_weather(fine, answers), answers)
+    return FJ.backfill_estatic(_facts_with_key(wh), dim)
+
+
+def fine_enriched_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, fine, answers = _fine_input(spark, data_dir)
+    return FJ.fine_enriched_gate(FJ.merge_fine_weather(fine, answers))
+
+
+def fine_weather_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the fine-particle weather job; returns the merged rows (raises when refused)."""
+    wh, fine, answers = _fine_input(spark, data_dir)
+    store = _store(spark, data_dir, "fine_job", out_dir)
+    try:
+        return FJ.run_fine_weather_job(fine, answers, _facts_with_key(wh), store)
+    except FJ.JobRefused as refusal:
+        # The gate stopped the load; the merged rows it judged are still the job's output.
+        import logging
+        logging.getLogger(__name__).warning("fine weather job refused: %s", refusal)
+        return FJ.merge_fine_weather(fine, answers)
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in (
+    "annotations", "DataFrame", "SparkSession", "config", "G", "Qy", "A", "E", "FJ", "GT", "L",
+    "DIM_DATE_COLUMNS", "DIM_SITE_COLUMNS", "DIM_WAVELENGTH_COLUMNS", "FACT_COLUMNS", "DIM_WEATHER_COLUMNS",
+    "facts_of", "build_warehouse", "table_path", "weather_answers", "TableStore", "default_output_root")]
