@@ -392,3 +392,67 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in (
     "annotations", "DataFrame", "SparkSession", "config", "G", "Qy", "A", "E", "FJ", "GT", "L",
     "DIM_DATE_COLUMNS", "DIM_SITE_COLUMNS", "DIM_WAVELENGTH_COLUMNS", "FACT_COLUMNS", "DIM_WEATHER_COLUMNS",
     "facts_of", "build_warehouse", "table_path", "weather_answers", "TableStore", "default_output_root")]
+
+
+# The streaming chain over the input topic.
+
+_STREAMS: dict = {}
+
+
+def _stream_store(spark: SparkSession, data_dir: str):
+    """Run the ingest stream over the topic table once per session and folder."""
+    from aerostar.streaming.ingest import EpochStore, StreamSettings, run_stream
+
+    root = default_output_root(spark, "stream", data_dir)
+    if root is None:
+        raise RuntimeError("streaming needs a shared folder: set spark.checkpoint.dir "
+                           "or spark.aerostar.warehouse.dir on the session")
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _STREAMS:
+        settings = StreamSettings(
+            spark.read.parquet(table_path(data_dir, "country_shapes")),
+            weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily"))),
+        )
+        _STREAMS[key] = run_stream(spark, table_path(data_dir, "obs_messages"), f"{root}/state",
+                                   f"{root}/checkpoint", settings)
+    return _STREAMS[key] if key in _STREAMS else EpochStore(spark, f"{root}/state")
+
+
+def stream_clean_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All facts keyed by the stream, after the stream ends."""
+    return _stream_store(spark, data_dir).read("facts").select(*FACT_COLUMNS)
+
+
+def stream_enrich_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerostar.plans.warehouse import ENRICHED_FACT_COLUMNS
+    return _stream_store(spark, data_dir).read("facts").select(*ENRICHED_FACT_COLUMNS)
+
+
+def stream_gate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warehouse fact table the stream loaded: facts of admitted batches."""
+    return _stream_store(spark, data_dir).read("wh_fact")
+
+
+def stream_ingest_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerostar.streaming.ingest import warehouse_sizes
+    return warehouse_sizes(_stream_store(spark, data_dir))
+
+
+def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    from aerostar.plans.metrics import METRIC_COLUMNS
+    return _stream_store(spark, data_dir).read("batch_metrics").select(*METRIC_COLUMNS)
+
+
+def fine_sample_collect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole fine-particle batches in stream order until at least 5,000 rows; also written as CSV."""
+    from aerostar.streaming.outputs import collect_fine_sample
+    store = _stream_store(spark, data_dir)
+    return collect_fine_sample(store.read("fine_particles"), csv_path=store.root + "/../fine_sample_csv")
+
+
+def live_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean AOD per particle group, maintained by a streaming aggregation of loaded facts."""
+    from aerostar.streaming.outputs import live_trend
+    store = _stream_store(spark, data_dir)
+    root = store.root.rsplit("/", 1)[0]
+    return live_trend(spark, store, f"{root}/live_trend_checkpoint", f"{root}/live_trend")

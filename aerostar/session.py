@@ -8,6 +8,8 @@ tables stay lazy instead of being written anywhere machine-local.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,11 +57,17 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder when there is one.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder, when there is one.
 
-    Reliable checkpoints survive executor loss; without a configured folder the
-    plan is returned unchanged (still correct, only recomputed when reused).
+    Writing the table computes the plan once (``checkpoint()`` on an
+    unpersisted plan computes it twice), survives executor loss, and gives
+    adaptive execution exact sizes for the next stage.  Without a configured
+    folder the plan is returned unchanged: still correct, only recomputed
+    when reused.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    base = checkpoint_dir(df.sparkSession)
+    if not base:
+        return df
+    path = f"{base.rstrip('/')}/aerostar-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
