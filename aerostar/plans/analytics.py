@@ -359,3 +359,52 @@ def approx_aod_quantiles(star: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def approx_fine_p90(fine: DataFrame, accuracy: int = 10_000) -> DataFrame:
     return fine.agg(F.percentile_approx("AOD_Value", 0.9, accuracy).alias("p90"),
                     F.count(F.lit(1)).alias("n"))
+
+
+def _figure_rows(name: str, df: DataFrame) -> DataFrame:
+    return df.select(F.lit(name).alias("figure"), F.to_json(F.struct(*df.columns)).alias("row"))
+
+
+def _all_figures(figures: dict[str, DataFrame]) -> DataFrame:
+    out = None
+    for name, df in figures.items():
+        part = _figure_rows(name, df)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def live_dashboard(star: DataFrame, v: str = "temperature_2m_mean", **filters) -> DataFrame:
+    """Every figure of the live dashboard under one set of filters, one JSON line per chart row."""
+    s = dashboard_filter(star, **filters)
+    sc = site_climate_means(s, v)
+    return _all_figures({
+        "kpi_overview": kpi_overview(s),
+        "aod_trend_by_group": aod_trend_by_group(s, "month"),
+        "aod_histogram": aod_histogram(s),
+        "aod_box_by_group": aod_box_by_group(s),
+        "aod_spectrum": aod_spectrum(s),
+        "scatter_points": scatter_points(s),
+        "site_means": site_means(s),
+        "country_means": country_means(s),
+        "site_climate_means": sc,
+        "site_map_points": site_map_points(sc, v),
+        "continent_group_means": continent_group_means(s),
+        "climate_correlation": climate_correlation(s),
+        "monthly_aod_climate": monthly_aod_climate(s, v),
+        "group_continent_summary": group_continent_summary(s),
+    })
+
+
+def fine_dashboard(fine: DataFrame, year_from: int | None = None, year_to: int | None = None,
+                   sites: list[str] | None = None, v: str = "temperature_2m_mean") -> DataFrame:
+    """Every figure of the static fine-particle dashboard under one year range and site list."""
+    f = fine_year_site_filter(fine, year_from, year_to, sites)
+    return _all_figures({
+        "kpi_fine": kpi_fine(f),
+        "fine_daily_mean": fine_daily_mean(f),
+        "fine_site_profile": fine_site_profile(f),
+        "climate_heatmap": climate_heatmap(f),
+        "high_low_split": high_low_split(f),
+        "climate_box_high_low": climate_box_high_low(f, v),
+        "monthly_resample": monthly_resample(f, v),
+    })

@@ -456,3 +456,14 @@ def live_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _stream_store(spark, data_dir)
     root = store.root.rsplit("/", 1)[0]
     return live_trend(spark, store, f"{root}/live_trend_checkpoint", f"{root}/live_trend")
+
+
+def live_dashboard(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
+    """Every figure of the live dashboard, as (figure, row) JSON lines."""
+    return A.live_dashboard(_star(spark, data_dir), **filters)
+
+
+def fine_dashboard(spark: SparkSession, data_dir: str, year_from: int | None = None, year_to: int | None = None,
+                   sites: list[str] | None = None) -> DataFrame:
+    """Every figure of the static fine-particle dashboard, as (figure, row) JSON lines."""
+    return A.fine_dashboard(_fine(spark, data_dir), year_from, year_to, sites)
