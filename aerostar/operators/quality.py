@@ -173,10 +173,10 @@ def evaluate(table: DataFrame, table_name: str, rules: list[Rule], by: str = "ba
     for r in rules:
         if r.kind != "unique":
             continue
-        per_value = table.filter(F.col(r.column).isNotNull()).groupBy(by, r.column).agg(F.count(F.lit(1)).alias("k"))
+        per_value = table.filter(F.col(r.column).isNotNull()).groupBy(by, r.column).agg(F.count(F.lit(1)).alias("__cnt"))
         per_batch = table.select(by).distinct().join(
-            per_value.groupBy(by).agg(F.sum("k").alias("evaluated"),
-                                      F.sum(F.when(F.col("k") > 1, F.col("k")).otherwise(0)).alias("unexpected")),
+            per_value.groupBy(by).agg(F.sum("__cnt").alias("evaluated"),
+                                      F.sum(F.when(F.col("__cnt") > 1, F.col("__cnt")).otherwise(0)).alias("unexpected")),
             by, "left")
         parts.append(per_batch.select(
             by, F.lit(r.name).alias("rule"), F.lit(-1).alias("__i"),
