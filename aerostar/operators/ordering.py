@@ -48,14 +48,12 @@ def rank_unique(df: DataFrame, key: str, out: str, start: int | Column = 0,
                 block_bits: int = 16) -> DataFrame:
     """Add ``out``: the 0-based rank of a unique long ``key``, plus ``start``.
 
-    Keys may have gaps and be negative; they are shifted by the minimum so
-    that blocks cover consecutive key values.
+    Keys may have gaps and be negative: an arithmetic shift keeps blocks in
+    key order either way.
     """
-    lo = df.agg(F.min(key).alias("__lo"))
-    shifted = df.crossJoin(F.broadcast(lo)).withColumn("__k", F.col(key) - F.col("__lo")).drop("__lo")
-    ranked = block_offsets(shifted.withColumn("__one", F.lit(1)), "__k", "__one", "__r", block_bits)
+    ranked = block_offsets(df.withColumn("__one", F.lit(1)), key, "__one", "__r", block_bits)
     start_c = start if isinstance(start, Column) else F.lit(start)
-    return ranked.withColumn(out, (F.col("__r") + start_c).cast("long")).drop("__k", "__one", "__r")
+    return ranked.withColumn(out, (F.col("__r") + start_c).cast("long")).drop("__one", "__r")
 
 
 def number_by_batch(df: DataFrame, batch: str, order: list[Column], out: str,

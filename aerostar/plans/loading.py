@@ -62,7 +62,7 @@ def load_star(wide: DataFrame, bands: list[str], shapes: DataFrame, store: Table
     loaded = store.read("loaded_batches")
     if loaded is not None:
         wide = wide.join(loaded.select("batch_no").distinct(), "batch_no", "left_anti")
-    keyed = key_lines(wide, bands, shapes, stored_state(store))
+    keyed = key_lines(cut_lineage(wide), bands, shapes, stored_state(store))
     store.append_new("dim_wavelength", keyed.new_dim_wavelength.select(*DIM_WAVELENGTH_COLUMNS), "id_wavelength")
     store.append_new("dim_date", keyed.new_dim_date.select(*DIM_DATE_COLUMNS), "id_date")
     store.append_new("dim_site", keyed.new_dim_site.select(*DIM_SITE_COLUMNS), "id_site")

@@ -161,6 +161,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     if key in _CACHE:
         return _CACHE[key]
     wide, bands = typed_wide_rows(spark, table_path(data_dir, "station_days"))
+    # Typed lines feed several branches (counts, windows, dimensions): compute them once.
+    wide = cut_lineage(wide)
     shapes = spark.read.parquet(table_path(data_dir, "country_shapes"))
     keyed = key_lines(wide, bands, shapes)
     answers = weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily")))
