@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerostar.session import cut_lineage
+
 
 def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """(groups..., value, cnt) over non-NULL values."""
@@ -58,7 +60,8 @@ def _attach(left: DataFrame, right: DataFrame, groups: list[str]) -> DataFrame:
 
 def box_summary(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR (last value inside the fence) and outlier count."""
-    vc = value_counts(df, groups, value)
+    # Distinct values with counts feed three passes: compute them once.
+    vc = cut_lineage(value_counts(df, groups, value))
     q = _quantiles_from_ranked(_ranked(vc, groups, value), groups, value,
                                {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = (
