@@ -2,12 +2,13 @@
 
 On a cluster the session is given; the library only reads its settings.  The
 checkpoint folder comes from the session (``spark.checkpoint.dir`` or the
-SparkContext's checkpoint directory).  When none is configured, intermediate
-tables stay lazy instead of being written anywhere machine-local.
+SparkContext's checkpoint directory).
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,42 +33,32 @@ def local_session(master: str = "local[8]", shuffle_partitions: int = 8,
     )
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the session names, if any."""
-    try:
-        d = spark.sparkContext.getCheckpointDir()
-        if d:
-            return d
-    except Exception:
-        pass
-    try:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    except Exception:
-        d = None
-    return d or None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables: ``spark.checkpoint.dir``, or the context's checkpoint folder.
 
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is set."""
-    d = checkpoint_dir(spark)
-    if d:
-        return d
-    spark.sparkContext.setCheckpointDir(fallback)
-    return checkpoint_dir(spark) or fallback
+    A local session without one gets a fresh temporary folder.  On a cluster the
+    setting is required, because executors see no machine-local folder.
+    """
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if found:
+        return found.rstrip("/")
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="aerostar-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a Parquet table in the shared checkpoint folder, when there is one.
+    """Materialize ``df`` as a Parquet table in the shared checkpoint folder.
 
     Writing the table computes the plan once (``checkpoint()`` on an
     unpersisted plan computes it twice), survives executor loss, and gives
-    adaptive execution exact sizes for the next stage.  Without a configured
-    folder the plan is returned unchanged: still correct, only recomputed
-    when reused.
+    adaptive execution exact sizes for the next stage.  The table is removed
+    when the session's JVM ends.
     """
-    base = checkpoint_dir(df.sparkSession)
-    if not base:
-        return df
-    path = f"{base.rstrip('/')}/aerostar-tables/{uuid.uuid4().hex}"
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/aerostar-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)

@@ -3,14 +3,14 @@ import tempfile
 
 import pytest
 
-from aerostar.session import ensure_checkpoint_dir, local_session
+from aerostar.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(master="local[*]", shuffle_partitions=8, app_name="aerostar-tests")
     s.sparkContext.setLogLevel("ERROR")
-    ensure_checkpoint_dir(s, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield s
 
 
