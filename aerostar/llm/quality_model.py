@@ -89,7 +89,7 @@ def train(docs: DataFrame, labels: DataFrame, allowed=None, most: int = TRAINING
     Without any labelled document all weights are 0 and every score is 0.5.
     """
     sample = labelled_sample(docs, labels, most, allowed=allowed)
-    parts = (sample.select("text", "label").repartition(SHARDS, F.xxhash64("doc_id"))
+    parts = (sample.select("text", "label").repartition(SHARDS)
              .mapInArrow(_fit_shard(bits), "rows long, weights binary").collect())
     if not parts:
         return np.zeros((1 << bits) + 1, np.float32)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import bpe, mixing, quality_model, quality_rules, simhash
+from aerostar.llm import backoff, bpe, licenses, mixing, quality_model, quality_rules, sharding, simhash
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +62,18 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digests of every document's token ids and of the text that they decode to."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     return token_digests(bpe.encode_decode(docs, tokenizer_path()).drop("text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How usual every document's word pairs are in the rest of the corpus."""
+    return backoff.score(table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's shard, with the shard's size in bytes."""
+    return sharding.assign(table(spark, data_dir, "documents"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names, and where."""
+    return licenses.scan(table(spark, data_dir, "documents"))
