@@ -2,9 +2,8 @@
 
 Country outlines are planar polygons in degrees, one row per polygon part:
 the first ring is the outer boundary and the others are holes.  Candidate
-(position, part) pairs come from a bounding-box join against the outline
-table, which has a fixed size (the countries of the world), so it is
-broadcast.  The exact test runs as SQL higher-order functions over the ring
+(position, part) pairs share a cell of a whole-degree grid and the part's
+bounding box, so one plan serves outline tables of every size.  The exact test runs as SQL higher-order functions over the ring
 arrays: an on-segment test for boundary points and even-odd ray casting for
 the interior.  No Python runs per row.
 """
@@ -14,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Outline tables larger than this are not broadcast; the bounding-box join
-# then falls back to a nested-loop join planned by Spark.
-MAX_BROADCAST_PARTS = 100_000
+GRID_DEGREES = 5
 
 # Per ring of a candidate part: is the point on one of its edges, and is it
 # inside the ring by the even-odd rule.  ``px``/``py`` are the point's
@@ -56,17 +53,16 @@ def site_country(positions: DataFrame, shapes: DataFrame, lat: str = "Latitude",
     on no ring) takes that country.  Otherwise a point lying on the ring of
     one or more countries takes the smallest country name.  Otherwise NULL.
     """
+    cell = lambda degrees: F.floor(F.col(degrees) / GRID_DEGREES)
     pts = positions.select(F.col(lat).alias("py"), F.col(lon).alias("px")).distinct()
-    parts = polygon_parts(shapes)
-    if parts.count() <= MAX_BROADCAST_PARTS:
-        parts = F.broadcast(parts)
-    cand = pts.join(
-        parts,
-        F.col("px").between(F.col("min_x"), F.col("max_x")) & F.col("py").between(F.col("min_y"), F.col("max_y")),
-        "inner",
+    parts = (polygon_parts(shapes)
+             .withColumn("cell_x", F.explode(F.sequence(cell("min_x"), cell("max_x"))))
+             .withColumn("cell_y", F.explode(F.sequence(cell("min_y"), cell("max_y")))))
+    cand = pts.withColumns({"cell_x": cell("px"), "cell_y": cell("py")}).join(parts, ["cell_x", "cell_y"]).where(
+        F.col("px").between(F.col("min_x"), F.col("max_x")) & F.col("py").between(F.col("min_y"), F.col("max_y"))
     ).select("px", "py", "Country", "Continent", F.expr(_RING_TESTS).alias("t"))
     on_any = F.exists("t", lambda r: r["on_ring"])
-    in_hole = F.exists(F.slice("t", 2, 1_000_000), lambda r: r["odd"])
+    in_hole = F.exists(F.slice("t", F.lit(2), F.size("t")), lambda r: r["odd"])
     strict = F.col("t")[0]["odd"] & ~on_any & ~in_hole
     cc = F.struct("Country", "Continent")
     per_point = cand.groupBy("px", "py").agg(
@@ -101,5 +97,5 @@ def shape_parts(shapes: DataFrame) -> DataFrame:
         (F.size("rings") - 1).alias("n_holes"),
         F.aggregate("rings", F.lit(0), lambda acc, r: acc + F.size(r)).alias("n_vertices"),
         "min_x", "max_x", "min_y", "max_y",
-        (areas[0] - F.aggregate(F.slice(areas, 2, 1_000_000), F.lit(0.0), lambda acc, a: acc + a)).alias("area"),
+        (areas[0] - F.aggregate(F.slice(areas, F.lit(2), F.size(areas)), F.lit(0.0), lambda acc, a: acc + a)).alias("area"),
     )

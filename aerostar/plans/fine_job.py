@@ -18,6 +18,7 @@ from aerostar.functions import scalars as S
 from aerostar.operators import quality as Qy
 from aerostar.operators.ordering import number_by_batch
 from aerostar.operators.weather import KEY
+from aerostar.plans.star_build import FACT_COLUMNS
 from aerostar.sources.store import TableStore
 
 M = config.WEATHER_MEASURES
@@ -29,6 +30,10 @@ class JobRefused(RuntimeError):
     """The job stopped before loading anything."""
 
 
+class GateRefused(JobRefused):
+    """The enriched table passed too few rules."""
+
+
 def _keyed(df: DataFrame) -> DataFrame:
     return (df.withColumn("lat_e6", S.micro_degrees("Latitude"))
             .withColumn("lon_e6", S.micro_degrees("Longitude")))
@@ -51,18 +56,19 @@ def dim_static_weather(merged: DataFrame, answers: DataFrame) -> DataFrame:
         (F.col("lat_e6") / F.lit(1e6)).alias("Latitude"), (F.col("lon_e6") / F.lit(1e6)).alias("Longitude"), *M)
 
 
-def backfill_estatic(facts_with_key: DataFrame, dim_static: DataFrame) -> DataFrame:
-    """(Fact_ID, Particle_type, id_estatic): fine facts matching a static weather row get its id.
+def with_static_weather(facts_with_key: DataFrame, dim_static: DataFrame) -> DataFrame:
+    """All facts with ``id_estatic``: the static weather row of fine facts, NULL for all others.
 
-    ``facts_with_key`` carries Fact_ID, Particle_type, Date and the site's
-    Latitude and Longitude.  Earlier values never survive: the column is
-    recomputed for every fact.
+    ``facts_with_key`` carries the facts with Date and the site's Latitude and
+    Longitude.  Earlier values never survive: the column is recomputed for every fact.
     """
-    d = _keyed(dim_static).select(*KEY, "id_estatic")
-    f = _keyed(facts_with_key)
-    j = f.join(d, KEY, "left")
-    return j.select("Fact_ID", "Particle_type",
-                    F.when(F.col("Particle_type") == "fine", F.col("id_estatic")).alias("id_estatic"))
+    found = _keyed(facts_with_key).join(_keyed(dim_static).select(*KEY, "id_estatic"), KEY, "left")
+    return found.withColumn("id_estatic", F.when(F.col("Particle_type") == "fine", F.col("id_estatic")))
+
+
+def backfill_estatic(facts_with_key: DataFrame, dim_static: DataFrame) -> DataFrame:
+    """(Fact_ID, Particle_type, id_estatic) of every fact."""
+    return with_static_weather(facts_with_key, dim_static).select("Fact_ID", "Particle_type", "id_estatic")
 
 
 def fine_enriched_gate(merged: DataFrame, threshold: float = config.JOB_GATE_THRESHOLD) -> DataFrame:
@@ -70,32 +76,33 @@ def fine_enriched_gate(merged: DataFrame, threshold: float = config.JOB_GATE_THR
 
 
 def run_fine_weather_job(fine: DataFrame, answers: DataFrame, facts_with_key: DataFrame,
-                         store: TableStore | None, threshold: float = config.JOB_GATE_THRESHOLD) -> DataFrame:
-    """Run the whole job; raises ``JobRefused`` before any load when a check fails."""
+                         store: TableStore, threshold: float = config.JOB_GATE_THRESHOLD) -> DataFrame:
+    """Run the whole job and return the merged rows.
+
+    Raises ``JobRefused`` before it writes anything when a required column or every
+    weather answer is missing, and ``GateRefused`` before any load when the rules fail.
+    """
     missing = [c for c in REQUIRED_COLUMNS if c not in fine.columns]
     if missing:
         raise JobRefused(f"fine-particle input lacks required columns {missing}")
-    staging = f"{store.root}/staging/{uuid.uuid4().hex}" if store is not None else None
-    if staging:
-        fine.write.parquet(f"{staging}/raw")
-        fine = fine.sparkSession.read.parquet(f"{staging}/raw")
     keys = _keyed(fine).filter(F.col("lat_e6").isNotNull() & F.col("Date").isNotNull()).select(*KEY).distinct()
     looked = keys.join(answers, KEY, "inner")
-    if staging:
-        looked.write.parquet(f"{staging}/weather")
-        looked = fine.sparkSession.read.parquet(f"{staging}/weather")
-    if looked.limit(1).count() == 0:
+    if looked.isEmpty():
         raise JobRefused("no weather key got an answer")
-    merged = merge_fine_weather(fine, looked)
-    if staging:
-        merged.write.parquet(f"{staging}/merged")
-        merged.write.option("header", True).option("encoding", "UTF-8").csv(f"{staging}/merged_csv")
-        merged = fine.sparkSession.read.parquet(f"{staging}/merged")
+
+    staging = f"{store.root}/staging/{uuid.uuid4().hex}"
+
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{staging}/{name}")
+        return df.sparkSession.read.parquet(f"{staging}/{name}")
+
+    fine, looked = staged("raw", fine), staged("weather", looked)
+    merged = staged("merged", merge_fine_weather(fine, looked))
+    merged.write.option("header", True).option("encoding", "UTF-8").csv(f"{staging}/merged_csv")
     verdict = fine_enriched_gate(merged, threshold).first()
     if not verdict["passed"]:
-        raise JobRefused(f"enriched fine table passed {verdict['n_passed']} of {verdict['n_rules']} rules")
-    if store is not None:
-        dim = dim_static_weather(merged, looked)
-        store.replace("dim_estatic", dim)
-        store.replace("fact_estatic", backfill_estatic(facts_with_key, store.read("dim_estatic")))
+        raise GateRefused(f"enriched fine table passed {verdict['n_passed']} of {verdict['n_rules']} rules")
+    store.replace("dim_estatic", dim_static_weather(merged, looked))
+    facts = with_static_weather(facts_with_key, store.read("dim_estatic"))
+    store.replace("fact", facts.select(*FACT_COLUMNS, "id_estatic"))
     return merged

@@ -2,9 +2,8 @@
 
 ``load_star`` keys the batches not loaded yet against the dimensions and id
 high-water marks already stored, appends new dimension rows, facts and the
-fine-particle side table, and records the loaded batches last.  A second run
-over later batches, a rerun, or a resume after a stop between batches
-therefore ends with the same ids and rows as one uninterrupted run.
+fine-particle side table, and commits them together.  A second run over later
+batches, a rerun, or a rerun after a stop anywhere in a load therefore ends with the same ids and rows as one uninterrupted run.
 
 ``gated_load`` scores every batch and loads only the admitted ones.
 """
@@ -70,6 +69,7 @@ def load_star(wide: DataFrame, bands: list[str], shapes: DataFrame, store: Table
     store.append("fact", facts)
     store.append("fine_particles", fine_denormalized(facts, keyed.dim_date, keyed.dim_site, keyed.dim_wavelength))
     store.append("loaded_batches", keyed.lines.select("batch_no").distinct())
+    store.commit()
     return keyed
 
 
@@ -103,4 +103,5 @@ def gated_load(wh: Warehouse, store: TableStore, threshold: float = config.BATCH
         "id_weather", "Date", "Latitude", "Longitude", *M), "id_weather"), "id_weather")
     store.append("fact", loaded_facts)
     store.append("verdicts", v)
+    store.commit()
     return loaded_facts

@@ -235,8 +235,8 @@ def long_readings(wide: DataFrame, bands: list[str]) -> DataFrame:
     cells = F.array(*[
         F.struct(
             F.lit(float(config.band_wavelength(b))).alias("Wavelength_nm"),
-            F.lit(S.spectral_band(config.band_wavelength(b))).alias("Spectral_Band"),
-            F.lit(S.sensitive_aerosol(config.band_wavelength(b))).alias("Sensitive_Aerosol"),
+            S.spectral_band_col(F.lit(config.band_wavelength(b))).alias("Spectral_Band"),
+            S.sensitive_aerosol_col(F.lit(config.band_wavelength(b))).alias("Sensitive_Aerosol"),
             F.col(b).alias("__v"),
         )
         for b in bands

@@ -24,6 +24,7 @@ from aerostar.plans.star_build import (
     DIM_DATE_COLUMNS, DIM_SITE_COLUMNS, FACT_COLUMNS, KeyedLines, key_lines, unpivot_facts,
 )
 from aerostar.session import cut_lineage
+from aerostar.sources.paths import version
 from aerostar.sources.station_export import typed_wide_rows
 
 M = config.WEATHER_MEASURES
@@ -139,25 +140,10 @@ def fine_star_view(lines: DataFrame, bands: list[str], dim_date: DataFrame, dim_
 _CACHE: dict = {}
 
 
-def _source_signature(data_dir: str) -> tuple:
-    sig = []
-    for name in ("station_days", "country_shapes", "weather_daily"):
-        p = table_path(data_dir, name)
-        try:
-            st = os.stat(p)
-            sig.append((name, st.st_size, st.st_mtime_ns))
-        except OSError:
-            sig.append((name, None, None))
-    return tuple(sig)
-
-
 def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """Key the export, attach weather, and return the warehouse (memoized)."""
-    try:
-        app = spark.sparkContext.applicationId
-    except Exception:
-        app = id(spark)
-    key = (app, os.path.abspath(data_dir), _source_signature(data_dir))
+    key = (spark.sparkContext.applicationId, *(version(spark, table_path(data_dir, name))
+                                               for name in ("station_days", "country_shapes", "weather_daily")))
     if key in _CACHE:
         return _CACHE[key]
     wide, bands = typed_wide_rows(spark, table_path(data_dir, "station_days"))

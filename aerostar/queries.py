@@ -289,16 +289,13 @@ def accepted_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Loads into a table store.
 
-def _store(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> TableStore | None:
-    root = out_dir or default_output_root(spark, job, data_dir)
-    return TableStore(spark, root) if root else None
+def _store(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) -> TableStore:
+    return TableStore(spark, out_dir or default_output_root(spark, job, data_dir))
 
 
 def station_days_to_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the whole export into the star schema; returns the fact table."""
     store = _store(spark, data_dir, "star", out_dir)
-    if store is None:
-        return resolved_facts(spark, data_dir)
     wide, bands = _typed(spark, table_path(data_dir, "station_days"))
     shapes = spark.read.parquet(table_path(data_dir, "country_shapes"))
     L.load_star(wide, bands, shapes, store)
@@ -313,29 +310,15 @@ def star_incremental_upsert(spark: SparkSession, data_dir: str, k: int = 3,
     store = _store(spark, data_dir, f"upsert_k{k}", out_dir)
     wide, bands = _typed(spark, table_path(data_dir, "station_days"))
     shapes = spark.read.parquet(table_path(data_dir, "country_shapes"))
-    if store is None:
-        first = L.key_lines(wide.filter(F.col("batch_no") < k), bands, shapes)
-        state = L.DimState(first.dim_date, first.dim_site, first.dim_wavelength,
-                           _max(facts_of(first), "Fact_ID"), _max(first.dim_date, "id_date"),
-                           _max(first.dim_site, "id_site"), _max(first.dim_wavelength, "id_wavelength"))
-        second = L.key_lines(wide.filter(F.col("batch_no") >= k), bands, shapes, state)
-        return second.dim_site.select(*DIM_SITE_COLUMNS)
     L.load_star(wide.filter(F.col("batch_no") < k), bands, shapes, store)
     L.load_star(wide.filter(F.col("batch_no") >= k), bands, shapes, store)
     return store.read("dim_site").select(*DIM_SITE_COLUMNS)
 
 
-def _max(df: DataFrame, col: str) -> int:
-    v = df.agg({col: "max"}).first()[0]
-    return int(v) if v is not None else 0
-
-
 def station_days_gated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load admitted batches with weather; returns the warehouse fact table."""
     wh = _wh(spark, data_dir)
     store = _store(spark, data_dir, "gated", out_dir)
-    if store is None:
-        return _accepted_facts(wh).drop("batch_no")
     L.gated_load(wh, store)
     return store.read("fact")
 
@@ -376,24 +359,18 @@ def fine_enriched_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fine_weather_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the fine-particle weather job; returns the merged rows (raises when refused)."""
+    """Run the fine-particle weather job; returns the merged rows that the gate judged, loaded or not."""
     wh, fine, answers = _fine_input(spark, data_dir)
     store = _store(spark, data_dir, "fine_job", out_dir)
     try:
         return FJ.run_fine_weather_job(fine, answers, _facts_with_key(wh), store)
-    except FJ.JobRefused as refusal:
+    except FJ.GateRefused as refusal:
         # The gate stopped the load; the merged rows it judged are still the job's output.
         import logging
         logging.getLogger(__name__).warning("fine weather job refused: %s", refusal)
         return FJ.merge_fine_weather(fine, answers)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in (
-    "annotations", "DataFrame", "SparkSession", "config", "G", "Qy", "A", "E", "FJ", "GT", "L",
-    "DIM_DATE_COLUMNS", "DIM_SITE_COLUMNS", "DIM_WAVELENGTH_COLUMNS", "FACT_COLUMNS", "DIM_WEATHER_COLUMNS",
-    "facts_of", "build_warehouse", "table_path", "weather_answers", "TableStore", "default_output_root")]
-
-
 # The streaming chain over the input topic.
 
 _STREAMS: dict = {}
@@ -404,9 +381,6 @@ def _stream_store(spark: SparkSession, data_dir: str):
     from aerostar.streaming.ingest import EpochStore, StreamSettings, run_stream
 
     root = default_output_root(spark, "stream", data_dir)
-    if root is None:
-        raise RuntimeError("streaming needs a shared folder: set spark.checkpoint.dir "
-                           "or spark.aerostar.warehouse.dir on the session")
     key = (spark.sparkContext.applicationId, root)
     if key not in _STREAMS:
         settings = StreamSettings(

@@ -1,19 +1,19 @@
 """A folder of Parquet tables used as the warehouse and as job state.
 
-Appends are Spark write jobs, which commit atomically per job.  Loads stay
-idempotent by recording the batches they loaded in a marker table written
-last: a rerun skips those batches, and dimension rows are anti-joined on their
-ids before they are appended.
+A load writes its rows of every table to its own ``load=<n>`` folder and becomes
+visible as a whole when ``commit`` records its number.  A load that stopped
+halfway is never read, and the next one writes over it under the same number.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerostar.session import checkpoint_dir
+from aerostar.sources.paths import folder_key
+
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -23,14 +23,32 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def read(self, name: str) -> DataFrame | None:
+    def _raw(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.path(name))
         except AnalysisException:
             return None
 
+    def committed(self) -> int:
+        """The number of the last load that finished."""
+        done = self._raw("commits")
+        return int(done.agg(F.max("load_no")).first()[0]) if done is not None else 0
+
+    def read(self, name: str) -> DataFrame | None:
+        df = self._raw(name)
+        if df is None or "load" not in df.columns:
+            return df
+        last = self.committed()
+        return df.where(F.col("load") <= last).drop("load") if last else None
+
     def append(self, name: str, df: DataFrame) -> None:
-        df.write.mode("append").parquet(self.path(name))
+        """Add rows to the load under way."""
+        df.write.mode("overwrite").parquet(f"{self.path(name)}/load={self.committed() + 1}")
+
+    def commit(self) -> None:
+        """Finish the load under way: all its rows become visible."""
+        done = self.spark.createDataFrame([(self.committed() + 1,)], "load_no long")
+        done.write.mode("append").parquet(self.path("commits"))
 
     def replace(self, name: str, df: DataFrame) -> None:
         """Replace a table whole (create if absent, then truncate and load)."""
@@ -52,21 +70,8 @@ class TableStore:
         self.append(name, df)
 
 
-def default_output_root(spark: SparkSession, job: str, data_dir: str) -> str | None:
+def default_output_root(spark: SparkSession, job: str, data_dir: str) -> str:
     """Where a job writes when no folder is given: the session's configured warehouse
-    folder, else a folder under the shared checkpoint directory; None when neither is set."""
-    from aerostar.session import checkpoint_dir
-
-    base = None
-    try:
-        base = spark.conf.get("spark.aerostar.warehouse.dir", None)
-    except Exception:
-        base = None
-    if not base:
-        cp = checkpoint_dir(spark)
-        if cp:
-            base = f"{cp.rstrip('/')}/aerostar"
-    if not base:
-        return None
-    tag = os.path.basename(os.path.normpath(data_dir)) or "data"
-    return f"{base}/{tag}/{job}"
+    folder, else a folder under the shared checkpoint directory."""
+    base = spark.conf.get("spark.aerostar.warehouse.dir", None) or f"{checkpoint_dir(spark)}/aerostar"
+    return f"{base}/{folder_key(spark, data_dir)}/{job}"
