@@ -199,6 +199,18 @@ def scatter_points(star: DataFrame, x: str = "Angstrom_Exponent") -> DataFrame:
         "Fact_ID", F.col(x).alias("x"), "AOD_Value", F.col("Particle_group").alias("label"))
 
 
+FINE_SCATTER_X = [*(m for m in config.WEATHER_MEASURES if m != "wind_direction_10m_dominant"),
+                  "Precipitable_Water", "Angstrom_Exponent"]
+
+
+def fine_climate_scatter(fine: DataFrame, x: str = "temperature_2m_mean", colour: str = "Year") -> DataFrame:
+    """One point per fine row that has ``x``, coloured by year or site."""
+    _check_var(x, FINE_SCATTER_X)
+    _check_var(colour, ["Year", "AERONET_Site"])
+    return fine.filter(F.col(x).isNotNull()).select(
+        "Fact_ID", F.col(x).alias("x"), "AOD_Value", F.col(colour).cast("string").alias("colour"))
+
+
 def site_map_points(site_clim: DataFrame, v: str = "temperature_2m_mean") -> DataFrame:
     """Two map points per site: AOD (west of the site) and ``v`` (east), with marker sizes."""
     m = site_clim.agg(F.coalesce(F.min(F.when(F.col("mean_clim") > 0, F.col("mean_clim"))), F.lit(4.0)).alias("__m"))
@@ -384,6 +396,7 @@ def live_dashboard(star: DataFrame, v: str = "temperature_2m_mean", **filters) -
         "aod_box_by_group": aod_box_by_group(s),
         "aod_spectrum": aod_spectrum(s),
         "scatter_points": scatter_points(s),
+        "climate_scatter_points": scatter_points(s, v),
         "site_means": site_means(s),
         "country_means": country_means(s),
         "site_climate_means": sc,
@@ -403,6 +416,7 @@ def fine_dashboard(fine: DataFrame, year_from: int | None = None, year_to: int |
         "kpi_fine": kpi_fine(f),
         "fine_daily_mean": fine_daily_mean(f),
         "fine_site_profile": fine_site_profile(f),
+        "fine_climate_scatter": fine_climate_scatter(f, v),
         "climate_heatmap": climate_heatmap(f),
         "high_low_split": high_low_split(f),
         "climate_box_high_low": climate_box_high_low(f, v),

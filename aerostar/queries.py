@@ -25,6 +25,7 @@ from aerostar.plans.star_build import (
 )
 from aerostar.plans.star_build import long_readings as _long_readings
 from aerostar.plans.warehouse import build_warehouse, table_path
+from aerostar.sources.export import export_csv, read_csv
 from aerostar.sources.station_export import typed_wide_rows as _typed
 from aerostar.sources.store import TableStore, default_output_root
 
@@ -101,6 +102,20 @@ def dashboard_filter(spark: SparkSession, data_dir: str, **filters) -> DataFrame
     return A.dashboard_filter(_star(spark, data_dir), **filters)
 
 
+def dashboard_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, **filters) -> DataFrame:
+    """Export the filtered star as CSV, replacing an earlier export; returns the rows read back from it."""
+    rows = dashboard_filter(spark, data_dir, **filters)
+    path = _store(spark, data_dir, "dashboard", out_dir).path("aod_filtered_data.csv")
+    export_csv(rows, path)
+    return read_csv(spark, path, rows.schema)
+
+
+def fine_climate_scatter(spark: SparkSession, data_dir: str, x: str = "temperature_2m_mean",
+                         colour: str = "Year") -> DataFrame:
+    """Fine AOD against one weather or column variable, coloured by year or site."""
+    return A.fine_climate_scatter(_fine(spark, data_dir), x, colour)
+
+
 def scatter_points(spark: SparkSession, data_dir: str, x: str = "Angstrom_Exponent") -> DataFrame:
     return A.scatter_points(_star(spark, data_dir), x)
 
@@ -232,8 +247,9 @@ def weather_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "Date", "lat_e6", "lon_e6", "first_fact_id", "first_batch", "n_facts")
 
 
-def weather_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _wh(spark, data_dir).weather.new_lookups
+def weather_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every weather key with its answer or failure, kept as the table of tried keys."""
+    return _store(spark, data_dir, "weather", out_dir).replace("weather_cache", _wh(spark, data_dir).weather.new_lookups)
 
 
 def dim_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -267,8 +283,10 @@ def batch_suite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return GT.suite_scores(GT.warehouse_batch_tables(_wh(spark, data_dir)))
 
 
-def batch_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return GT.verdicts(GT.warehouse_batch_tables(_wh(spark, data_dir)))
+def batch_gate_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether each batch may enter the warehouse, kept as a table."""
+    found = GT.verdicts(GT.warehouse_batch_tables(_wh(spark, data_dir)))
+    return _store(spark, data_dir, "gate", out_dir).replace("verdicts", found)
 
 
 def _accepted_facts(wh) -> DataFrame:
@@ -337,9 +355,11 @@ def merge_fine_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return FJ.merge_fine_weather(fine, answers)
 
 
-def dim_static_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_static_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the static weather dimension and replace its table."""
     _, fine, answers = _fine_input(spark, data_dir)
-    return FJ.dim_static_weather(FJ.merge_fine_weather(fine, answers), answers)
+    dim = FJ.dim_static_weather(FJ.merge_fine_weather(fine, answers), answers)
+    return _store(spark, data_dir, "static_weather", out_dir).replace("dim_estatic", dim)
 
 
 def _facts_with_key(wh) -> DataFrame:

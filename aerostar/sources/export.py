@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+_FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhiteSpace": False,
+           "ignoreTrailingWhiteSpace": False}
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -12,4 +16,9 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     a known small size (a filtered selection, a sample), never for whole tables.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    out.write.mode("overwrite").options(**_FORMAT, nullValue="", emptyValue='""').csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read an exported table back unchanged: an empty field is NULL, and ``""`` is empty text."""
+    return spark.read.schema(schema).options(**_FORMAT, nullValue="\0", emptyValue="").csv(path)

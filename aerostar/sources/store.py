@@ -50,9 +50,10 @@ class TableStore:
         done = self.spark.createDataFrame([(self.committed() + 1,)], "load_no long")
         done.write.mode("append").parquet(self.path("commits"))
 
-    def replace(self, name: str, df: DataFrame) -> None:
-        """Replace a table whole (create if absent, then truncate and load)."""
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Replace a table whole and return it as stored."""
         df.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def max_of(self, name: str, column: str) -> int:
         """Largest value of ``column`` (0 when the table is absent or empty): an id high-water mark."""
