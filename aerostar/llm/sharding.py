@@ -48,14 +48,14 @@ def directory(sizes: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
     return found
 
 
-def assign(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
-    """(doc_id, bytes, shard, depth, shard_bytes) for every row of (doc_id, text).
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - STEP * STEPS)
 
-    ``shard`` is written as the hash bits that its documents share ("all" without any).  Null
-    texts have 0 bytes.  Equal rows stay together.
-    """
+
+def _placed(docs: DataFrame, limit: int) -> DataFrame:
+    """(doc_id, bytes, hash, shard, depth) for every row."""
     sizes = cut_lineage(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-                                    F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - STEP * STEPS).alias("hash")))
+                                    _hash().alias("hash")))
     cells = cut_lineage(directory(sizes, limit))
     placed = None
     for (bits,) in cells.select("cell_bits").distinct().orderBy("cell_bits").collect():
@@ -65,14 +65,23 @@ def assign(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
         placed = sizes.withColumn("depth", F.lit(0))
     bits = F.lpad(F.conv(F.expr(f"shiftrightunsigned(hash, {STEP * STEPS} - depth)").cast("string"), 10, 2),
                   F.col("depth"), F.lit("0"))
-    placed = placed.select("doc_id", "bytes", F.when(F.col("depth") == 0, "all").otherwise(bits).alias("shard"),
-                           F.col("depth").cast("int").alias("depth"))
+    return placed.select("doc_id", "bytes", "hash", F.when(F.col("depth") == 0, "all").otherwise(bits).alias("shard"),
+                         F.col("depth").cast("int").alias("depth"))
+
+
+def assign(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
+    """(doc_id, bytes, shard, depth, shard_bytes) for every row of (doc_id, text).
+
+    ``shard`` is written as the hash bits that its documents share ("all" without any).  Null
+    texts have 0 bytes.  Equal rows stay together.
+    """
+    placed = _placed(docs, limit)
     return placed.join(placed.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes")), "shard").select(
         "doc_id", "bytes", "shard", "depth", "shard_bytes")
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
     """Write the documents as Parquet files in one subfolder for each shard."""
-    shards = assign(docs, limit).select("doc_id", "shard").distinct()
-    (docs.drop("shard").join(shards, docs["doc_id"].eqNullSafe(shards["doc_id"])).drop(shards["doc_id"])
+    shards = _placed(docs, limit).select(F.col("hash").alias("__hash"), "shard").distinct()
+    (docs.drop("shard").withColumn("__hash", _hash()).join(shards, "__hash").drop("__hash")
      .repartition("shard").write.partitionBy("shard").parquet(folder))
