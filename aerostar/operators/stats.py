@@ -1,11 +1,11 @@
 """Distribution statistics that stay distributed.
 
 Exact quantiles do not gather a group's rows into one task.  Rows are first
-reduced to (group, value, count) with map-side partial aggregation, so a
-group's state is bounded by its number of distinct values (the measurement
-resolution), not by its row count.  Ranks then come from a running count over
-those distinct values, and the quantile is read at the interpolated position
-q * (n - 1), as pandas and Spark's ``percentile`` define it.
+reduced to (group, value, count) with map-side partial aggregation, and those
+counts are sorted into ranges of values of about equal size.  A value's rank is
+the count of the ranges before its own plus the count before it in its range,
+so no task sees more than one range.  The quantile is read at the interpolated
+position q * (n - 1), as pandas and Spark's ``percentile`` define it.
 """
 
 from __future__ import annotations
@@ -21,20 +21,37 @@ def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     return df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _ranked(vc: DataFrame, groups: list[str], value: str) -> DataFrame:
+def _ranged(vc: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Value counts, stored with the number ``__range`` of the sorted range that holds each value."""
+    return cut_lineage(vc.repartitionByRange(*groups, value).withColumn("__range", F.spark_partition_id()))
+
+
+def _ranked(ranged: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Add 0-based first rank ``r0`` and last rank ``r1`` of each distinct value, and group size ``n``."""
-    w = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    wg = Window.partitionBy(*groups)
+    # One row per group and range: a small table, whatever the number of values.
+    totals = ranged.groupBy(*groups, "__range").agg(F.sum("cnt").alias("__total"))
+    earlier = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    before = totals.select(
+        *[F.col(g).alias(f"__of_{g}") for g in groups], F.col("__range").alias("__of_range"),
+        F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"),
+        F.sum("__total").over(Window.partitionBy(*groups)).alias("n"))
+    same = F.col("__range") == F.col("__of_range")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"__of_{g}"))
+    within = Window.partitionBy(*groups, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        vc.withColumn("r0", F.coalesce(F.sum("cnt").over(w), F.lit(0)))
+        ranged.withColumn("__within", F.coalesce(F.sum("cnt").over(within), F.lit(0)))
+        .join(before, same)
+        .withColumn("r0", F.col("__before") + F.col("__within"))
         .withColumn("r1", F.col("r0") + F.col("cnt") - 1)
-        .withColumn("n", F.sum("cnt").over(wg))
+        .select(*groups, value, "cnt", "r0", "r1", "n")
     )
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """One row per group: ``n`` and one column per entry of ``qs``, linearly interpolated."""
-    return _quantiles_from_ranked(_ranked(value_counts(df, groups, value), groups, value), groups, value, qs)
+    ranged = _ranged(value_counts(df, groups, value), groups, value)
+    return _quantiles_from_ranked(_ranked(ranged, groups, value), groups, value, qs)
 
 
 def _quantiles_from_ranked(ranked: DataFrame, groups: list[str], value: str, qs: dict[str, float]) -> DataFrame:
@@ -60,8 +77,7 @@ def _attach(left: DataFrame, right: DataFrame, groups: list[str]) -> DataFrame:
 
 def box_summary(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR (last value inside the fence) and outlier count."""
-    # Distinct values with counts feed three passes: compute them once.
-    vc = cut_lineage(value_counts(df, groups, value))
+    vc = _ranged(value_counts(df, groups, value), groups, value)
     q = _quantiles_from_ranked(_ranked(vc, groups, value), groups, value,
                                {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = (

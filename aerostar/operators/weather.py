@@ -103,10 +103,14 @@ def enrich(lines: DataFrame, answers: DataFrame, prior: WeatherState | None = No
     dim_all = new_dim.select(*dim_cols)
     if prior.dim_weather is not None:
         dim_all = prior.dim_weather.select(*dim_cols).unionByName(dim_all)
-    ids = dim_all.select(*KEY, "id_weather")
+    ids = dim_all.select("Date", F.col("lat_e6").alias("__lat"), F.col("lon_e6").alias("__lon"), "id_weather")
+    # Lines without a key match nothing; a latitude beyond the pole spreads them over the tasks.
+    nowhere = F.lit(1_000_000_000) + F.pmod(F.col("src_seq"), F.lit(4096))
     attached = (
         line_weather_keys(lines)
-        .join(ids, KEY, "left")
+        .withColumn("__lat", F.coalesce(F.col("lat_e6"), nowhere))
+        .withColumn("__lon", F.coalesce(F.col("lon_e6"), F.lit(0)))
+        .join(ids, ["Date", "__lat", "__lon"], "left").drop("__lat", "__lon")
         .withColumn("is_enriched", F.col("id_weather").isNotNull().cast("int"))
     )
     new_lookups = looked.select(*KEY, "first_batch", "found", *M)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from aerostar import config
 from aerostar.functions import scalars as S
 from aerostar.operators.stats import box_summary, equal_width_bin, exact_quantiles
+from aerostar.session import cut_lineage
 
 SITE_KEYS = ["AERONET_Site", "Latitude", "Longitude", "Country", "Continent"]
 
@@ -226,29 +227,21 @@ def site_map_points(site_clim: DataFrame, v: str = "temperature_2m_mean") -> Dat
 
 def filter_domains(star: DataFrame, fine: DataFrame) -> DataFrame:
     """One row with the choices the dashboards' filters offer."""
-    def distinct_sorted(df: DataFrame, c: str, alias: str) -> DataFrame:
-        return df.select(c).filter(F.col(c).isNotNull()).distinct().agg(F.sort_array(F.collect_list(c)).alias(alias))
+    def choices(c: str) -> Column:
+        return F.sort_array(F.collect_set(c))
 
-    bounds = star.agg(
+    of_star = star.agg(
         F.min("Date").alias("min_date"), F.max("Date").alias("max_date"),
         (F.floor(F.min("AOD_Value") * 100) / 100).alias("aod_lo"),
         (F.ceil(F.max("AOD_Value") * 100) / 100).alias("aod_hi"),
+        choices("Particle_group").alias("groups"), choices("Country").alias("countries"),
+        choices("Continent").alias("continents"), choices("Wavelength_nm").alias("wavelengths"),
     )
-    fine_b = fine.agg(F.min("Year").alias("fine_year_min"), F.max("Year").alias("fine_year_max"))
-    parts = [
-        bounds,
-        distinct_sorted(star, "Particle_group", "groups"),
-        distinct_sorted(star, "Country", "countries"),
-        distinct_sorted(star, "Continent", "continents"),
-        distinct_sorted(star, "Wavelength_nm", "wavelengths"),
-        fine_b,
-        distinct_sorted(fine, "AERONET_Site", "fine_sites"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.crossJoin(p)
-    return out.select("min_date", "max_date", "aod_lo", "aod_hi", "groups", "countries", "continents",
-                      "wavelengths", "fine_year_min", "fine_year_max", "fine_sites")
+    of_fine = fine.agg(F.min("Year").alias("fine_year_min"), F.max("Year").alias("fine_year_max"),
+                       choices("AERONET_Site").alias("fine_sites"))
+    return of_star.crossJoin(of_fine).select(
+        "min_date", "max_date", "aod_lo", "aod_hi", "groups", "countries", "continents", "wavelengths",
+        "fine_year_min", "fine_year_max", "fine_sites")
 
 
 def kpi_overview(star: DataFrame) -> DataFrame:
@@ -387,7 +380,7 @@ def _all_figures(figures: dict[str, DataFrame]) -> DataFrame:
 
 def live_dashboard(star: DataFrame, v: str = "temperature_2m_mean", **filters) -> DataFrame:
     """Every figure of the live dashboard under one set of filters, one JSON line per chart row."""
-    s = dashboard_filter(star, **filters)
+    s = cut_lineage(dashboard_filter(star, **filters))
     sc = site_climate_means(s, v)
     return _all_figures({
         "kpi_overview": kpi_overview(s),
@@ -411,7 +404,7 @@ def live_dashboard(star: DataFrame, v: str = "temperature_2m_mean", **filters) -
 def fine_dashboard(fine: DataFrame, year_from: int | None = None, year_to: int | None = None,
                    sites: list[str] | None = None, v: str = "temperature_2m_mean") -> DataFrame:
     """Every figure of the static fine-particle dashboard under one year range and site list."""
-    f = fine_year_site_filter(fine, year_from, year_to, sites)
+    f = cut_lineage(fine_year_site_filter(fine, year_from, year_to, sites))
     return _all_figures({
         "kpi_fine": kpi_fine(f),
         "fine_daily_mean": fine_daily_mean(f),

@@ -49,8 +49,11 @@ def dim_static_weather(merged: DataFrame, answers: DataFrame) -> DataFrame:
     """Distinct answered keys of the merged rows, numbered by (Date, Latitude, Longitude)."""
     keys = _keyed(merged).filter(F.col("lat_e6").isNotNull() & F.col("Date").isNotNull()).select(*KEY).distinct()
     rows = keys.join(answers, KEY, "inner").distinct()
-    rows = rows.withColumn("__day", F.datediff("Date", F.lit("1970-01-01").cast("date")).cast("long"))
-    numbered = number_by_batch(rows, "__day", [F.col("lat_e6"), F.col("lon_e6")], "id_estatic")
+    # Number within a day's belt of a hundredth of a degree: few positions share one.
+    day = F.datediff("Date", F.lit("0001-01-01").cast("date")).cast("long")
+    belt = F.floor((F.col("lat_e6") + 90_000_000) / 10_000)
+    rows = rows.withColumn("__belt", day * 18_001 + belt)
+    numbered = number_by_batch(rows, "__belt", [F.col("lat_e6"), F.col("lon_e6")], "id_estatic")
     return numbered.select(
         "id_estatic", "Date",
         (F.col("lat_e6") / F.lit(1e6)).alias("Latitude"), (F.col("lon_e6") / F.lit(1e6)).alias("Longitude"), *M)

@@ -105,10 +105,12 @@ def star_view(lines: DataFrame, bands: list[str], dim_date: DataFrame, dim_site:
     d = F.broadcast(dim_date.select(*DIM_DATE_COLUMNS))
     s = dim_site.select(*DIM_SITE_COLUMNS)
     w = dim_weather.select(
-        "id_weather", F.col("Date").alias("Weather_Date"),
+        F.col("id_weather").alias("__weather"), F.col("Date").alias("Weather_Date"),
         F.col("Latitude").alias("Weather_Latitude"), F.col("Longitude").alias("Weather_Longitude"), *M,
     )
-    wide = core.join(d, "id_date", "left").join(s, "id_site", "left").join(w, "id_weather", "left")
+    # Lines without weather match nothing; negative ids spread them over the tasks.
+    core = core.withColumn("__weather", F.coalesce("id_weather", -1 - F.pmod(F.col("src_seq"), F.lit(4096))))
+    wide = core.join(d, "id_date", "left").join(s, "id_site", "left").join(w, "__weather", "left").drop("__weather")
     keep = ["id_weather", "is_enriched", "Date", "Year", "Month", "Day", "Day_of_Year",
             "AERONET_Site", "Latitude", "Longitude", "Elevation", "Country", "Continent",
             "Weather_Date", "Weather_Latitude", "Weather_Longitude", *M]

@@ -398,7 +398,7 @@ _STREAMS: dict = {}
 
 def _stream_store(spark: SparkSession, data_dir: str):
     """Run the ingest stream over the topic table once per session and folder."""
-    from aerostar.streaming.ingest import EpochStore, StreamSettings, run_stream
+    from aerostar.streaming.ingest import StreamSettings, message_files, run_stream
 
     root = default_output_root(spark, "stream", data_dir)
     key = (spark.sparkContext.applicationId, root)
@@ -407,9 +407,9 @@ def _stream_store(spark: SparkSession, data_dir: str):
             spark.read.parquet(table_path(data_dir, "country_shapes")),
             weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily"))),
         )
-        _STREAMS[key] = run_stream(spark, table_path(data_dir, "obs_messages"), f"{root}/state",
+        _STREAMS[key] = run_stream(message_files(spark, table_path(data_dir, "obs_messages")), f"{root}/state",
                                    f"{root}/checkpoint", settings)
-    return _STREAMS[key] if key in _STREAMS else EpochStore(spark, f"{root}/state")
+    return _STREAMS[key]
 
 
 def stream_clean_key(spark: SparkSession, data_dir: str) -> DataFrame:

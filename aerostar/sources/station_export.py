@@ -8,13 +8,14 @@ export's line number, and ``batch_no`` groups 100 consecutive lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerostar import config
 from aerostar.functions import scalars as S
 from aerostar.operators.ordering import rank_unique
+from aerostar.session import cut_lineage
 
 # Non-band columns of the export, with their declared types.
 EXPORT_CORE_FIELDS = [
@@ -50,6 +51,29 @@ def read_station_export(spark: SparkSession, path: str) -> tuple[DataFrame, list
     return spark.read.schema(export_schema(bands)).parquet(path), bands
 
 
+def read_station_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+    """Read the export as CSV files with a header; returns it and its band columns.
+
+    Values stay text until they are typed.  ``line_no`` counts lines in the order of
+    file names and of lines in each file.
+    """
+    raw = spark.read.options(header=True, escape='"').csv(path)
+    bands = config.find_band_columns(raw.columns)
+    named = {config.EXPORT_SITE: config.EXPORT_SITE} | {
+        header: config.EXPORT_COLUMNS_PLAIN[k] for k, header in config.EXPORT_COLUMNS_HEADER.items()}
+    # Tasks read pieces of files in any order, but a piece's lines in theirs.
+    piece = ["__file", "__start"]
+    rows = cut_lineage(raw.select(
+        F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start"),
+        F.monotonically_increasing_id().alias("__row"),
+        *[F.col(f"`{header}`").alias(plain) for header, plain in named.items()], *bands))
+    pieces = rows.groupBy(*piece).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(*piece).rowsBetween(Window.unboundedPreceding, -1)
+    pieces = pieces.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    line_no = F.col("__before") + F.col("__row") - F.col("__first")
+    return rows.join(pieces, piece).select(line_no.alias("line_no"), *named.values(), *bands), bands
+
+
 def typed_columns(site, date, time, water, angstrom, lat, lon, elev, band_values: dict[str, object]) -> list:
     """Select list of a typed wide reading from raw column expressions."""
     ae = S.missing_to_null(angstrom)

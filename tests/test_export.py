@@ -1,7 +1,28 @@
 """CSV exports come back as they were, whatever their text holds."""
 
+from aerostar import config
 from aerostar.plans.analytics import fine_climate_scatter
+from aerostar.plans.warehouse import table_path
 from aerostar.sources.export import export_csv, read_csv
+from aerostar.sources.station_export import read_station_csv, typed_wide_rows, typed_wide_rows_from_export
+
+
+def test_a_csv_export_is_typed_as_its_table(spark, sf0001, scratch):
+    path = table_path(sf0001, "station_days")
+    wide = spark.read.parquet(path)
+    for k, plain in config.EXPORT_COLUMNS_PLAIN.items():
+        wide = wide.withColumnRenamed(plain, config.EXPORT_COLUMNS_HEADER[k])
+    export_csv(wide.repartitionByRange(3, "line_no").sortWithinPartitions("line_no").drop("line_no"), f"{scratch}/csv")
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20000")  # several tasks read each file
+    try:
+        got = typed_wide_rows_from_export(*read_station_csv(spark, f"{scratch}/csv"))
+        want, _ = typed_wide_rows(spark, path)
+        assert got.count() == want.count() > 0
+        assert got.select(*want.columns).exceptAll(want).isEmpty()
+    finally:
+        spark.conf.set(size, before)
 
 
 def test_csv_round_trip(spark, scratch):
