@@ -19,7 +19,7 @@ from fractions import Fraction
 from functools import reduce
 from math import lcm
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RESULT_COLUMNS = ["batch_no", "table_name", "rule", "evaluated", "unexpected", "success"]
@@ -152,37 +152,27 @@ def _success(rule: Rule) -> Column:
 def evaluate(table: DataFrame, table_name: str, rules: list[Rule], by: str = "batch_no") -> DataFrame:
     """One row per (batch, rule): evaluated, unexpected and success.
 
-    Batches without rows in ``table`` yield nothing.
+    Batches without rows in ``table`` yield nothing.  Rows that come partitioned by
+    ``by`` are not shuffled again, not even for rules on unique values.
     """
-    simple = [r for r in rules if r.kind != "unique"]
     aggs = []
-    for i, r in enumerate(simple):
+    for i, r in enumerate(rules):
+        rows, present = F.count(F.lit(1)), F.count(r.column)
         if r.kind == "not_null":
-            aggs += [F.count(F.lit(1)).alias(f"e{i}"), (F.count(F.lit(1)) - F.count(r.column)).alias(f"u{i}")]
+            evaluated, unexpected = rows, rows - present
+        elif r.kind == "unique":
+            copies = f"__copies{i}"
+            table = table.withColumn(copies, F.count(r.column).over(Window.partitionBy(by, r.column)))
+            evaluated, unexpected = present, F.count_if(F.col(copies) > 1)
         else:
-            aggs += [F.count(r.column).alias(f"e{i}"), F.count_if(_bad(r)).alias(f"u{i}")]
-    parts = []
-    if simple:
-        wide = table.groupBy(by).agg(*aggs)
-        cells = F.array(*[
-            F.struct(F.lit(r.name).alias("rule"), F.lit(i).alias("__i"),
-                     F.col(f"e{i}").cast("long").alias("evaluated"), F.col(f"u{i}").cast("long").alias("unexpected"))
-            for i, r in enumerate(simple)
-        ])
-        parts.append(wide.select(by, F.inline(cells)))
-    for r in rules:
-        if r.kind != "unique":
-            continue
-        per_value = table.filter(F.col(r.column).isNotNull()).groupBy(by, r.column).agg(F.count(F.lit(1)).alias("__cnt"))
-        per_batch = table.select(by).distinct().join(
-            per_value.groupBy(by).agg(F.sum("__cnt").alias("evaluated"),
-                                      F.sum(F.when(F.col("__cnt") > 1, F.col("__cnt")).otherwise(0)).alias("unexpected")),
-            by, "left")
-        parts.append(per_batch.select(
-            by, F.lit(r.name).alias("rule"), F.lit(-1).alias("__i"),
-            F.coalesce("evaluated", F.lit(0)).cast("long").alias("evaluated"),
-            F.coalesce("unexpected", F.lit(0)).cast("long").alias("unexpected")))
-    res = reduce(DataFrame.unionByName, parts)
+            evaluated, unexpected = present, F.count_if(_bad(r))
+        aggs += [evaluated.alias(f"e{i}"), unexpected.alias(f"u{i}")]
+    cells = F.array(*[
+        F.struct(F.lit(r.name).alias("rule"), F.col(f"e{i}").cast("long").alias("evaluated"),
+                 F.col(f"u{i}").cast("long").alias("unexpected"))
+        for i, r in enumerate(rules)
+    ])
+    res = table.groupBy(by).agg(*aggs).select(by, F.inline(cells))
     by_name = {r.name: r for r in rules}
     success = F.lit(None).cast("boolean")
     for name, r in by_name.items():

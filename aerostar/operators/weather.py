@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerostar import config
 from aerostar.functions import scalars as S
 from aerostar.operators.ordering import rank_unique
+from aerostar.session import cut_lineage
 
 KEY = ["Date", "lat_e6", "lon_e6"]
 M = config.WEATHER_MEASURES
@@ -89,7 +90,7 @@ def enrich(lines: DataFrame, answers: DataFrame, prior: WeatherState | None = No
     prior = prior or WeatherState()
     keys = weather_keys(lines)
     new_keys = keys if prior.cache is None else keys.join(prior.cache.select(*KEY), KEY, "left_anti")
-    looked = lookup_keys(new_keys.select(*KEY, "first_batch", "first_fact_id"), answers)
+    looked = cut_lineage(lookup_keys(new_keys.select(*KEY, "first_batch", "first_fact_id"), answers))
     found = looked.filter("found")
     new_dim = rank_unique(found, "first_fact_id", "id_weather", prior.max_weather_id + 1)
     new_dim = new_dim.select(
@@ -99,6 +100,7 @@ def enrich(lines: DataFrame, answers: DataFrame, prior: WeatherState | None = No
         F.col("first_batch").alias("new_in_batch"),
         *M, "lat_e6", "lon_e6",
     )
+    new_dim = cut_lineage(new_dim)
     dim_cols = ["id_weather", "Date", "Latitude", "Longitude", *M, "lat_e6", "lon_e6"]
     dim_all = new_dim.select(*dim_cols)
     if prior.dim_weather is not None:

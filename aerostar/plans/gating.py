@@ -63,7 +63,8 @@ def warehouse_batch_tables(wh: Warehouse) -> BatchTables:
 
 
 def rule_results(bt: BatchTables, tables: list[str], suites: dict = Qy.BATCH_SUITES) -> DataFrame:
-    parts = [Qy.evaluate(bt.as_dict()[t], t, suites[t]) for t in tables]
+    # A batch is small: with its rows in one task, all its rules are checked in one pass.
+    parts = [Qy.evaluate(bt.as_dict()[t].repartition("batch_no"), t, suites[t]) for t in tables]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -156,7 +156,6 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     answers = weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily")))
     run = enrich(keyed.lines, answers)
     run.lines = cut_lineage(run.lines)
-    run.new_dim_weather = cut_lineage(run.new_dim_weather)
     run.dim_weather = run.new_dim_weather.drop("new_in_batch")
     wh = Warehouse(keyed, run)
     _CACHE[key] = wh
