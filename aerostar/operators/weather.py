@@ -67,6 +67,31 @@ def lookup_keys(keys: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def numbered_answers(found: DataFrame, last_id: int = 0) -> DataFrame:
+    """Weather rows of answered keys, numbered after ``last_id`` in order of first use."""
+    return rank_unique(found, "first_fact_id", "id_weather", last_id + 1).select(
+        "id_weather", "Date",
+        (F.col("lat_e6") / F.lit(1e6)).alias("Latitude"),
+        (F.col("lon_e6") / F.lit(1e6)).alias("Longitude"),
+        F.col("first_batch").alias("new_in_batch"),
+        *M, "lat_e6", "lon_e6",
+    )
+
+
+def attach_ids(lines: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    """Keyed lines with ``id_weather`` and ``is_enriched``."""
+    ids = dim_weather.select("Date", F.col("lat_e6").alias("__lat"), F.col("lon_e6").alias("__lon"), "id_weather")
+    # Lines without a key match nothing; a latitude beyond the pole spreads them over the tasks.
+    nowhere = F.lit(1_000_000_000) + F.pmod(F.col("src_seq"), F.lit(4096))
+    return (
+        line_weather_keys(lines)
+        .withColumn("__lat", F.coalesce(F.col("lat_e6"), nowhere))
+        .withColumn("__lon", F.coalesce(F.col("lon_e6"), F.lit(0)))
+        .join(ids, ["Date", "__lat", "__lon"], "left").drop("__lat", "__lon")
+        .withColumn("is_enriched", F.col("id_weather").isNotNull().cast("int"))
+    )
+
+
 @dataclass
 class WeatherState:
     """Tried keys (found or not) and the weather dimension of earlier runs."""
@@ -91,29 +116,11 @@ def enrich(lines: DataFrame, answers: DataFrame, prior: WeatherState | None = No
     keys = weather_keys(lines)
     new_keys = keys if prior.cache is None else keys.join(prior.cache.select(*KEY), KEY, "left_anti")
     looked = cut_lineage(lookup_keys(new_keys.select(*KEY, "first_batch", "first_fact_id"), answers))
-    found = looked.filter("found")
-    new_dim = rank_unique(found, "first_fact_id", "id_weather", prior.max_weather_id + 1)
-    new_dim = new_dim.select(
-        "id_weather", "Date",
-        (F.col("lat_e6") / F.lit(1e6)).alias("Latitude"),
-        (F.col("lon_e6") / F.lit(1e6)).alias("Longitude"),
-        F.col("first_batch").alias("new_in_batch"),
-        *M, "lat_e6", "lon_e6",
-    )
+    new_dim = numbered_answers(looked.filter("found"), prior.max_weather_id)
     new_dim = cut_lineage(new_dim)
     dim_cols = ["id_weather", "Date", "Latitude", "Longitude", *M, "lat_e6", "lon_e6"]
     dim_all = new_dim.select(*dim_cols)
     if prior.dim_weather is not None:
         dim_all = prior.dim_weather.select(*dim_cols).unionByName(dim_all)
-    ids = dim_all.select("Date", F.col("lat_e6").alias("__lat"), F.col("lon_e6").alias("__lon"), "id_weather")
-    # Lines without a key match nothing; a latitude beyond the pole spreads them over the tasks.
-    nowhere = F.lit(1_000_000_000) + F.pmod(F.col("src_seq"), F.lit(4096))
-    attached = (
-        line_weather_keys(lines)
-        .withColumn("__lat", F.coalesce(F.col("lat_e6"), nowhere))
-        .withColumn("__lon", F.coalesce(F.col("lon_e6"), F.lit(0)))
-        .join(ids, ["Date", "__lat", "__lon"], "left").drop("__lat", "__lon")
-        .withColumn("is_enriched", F.col("id_weather").isNotNull().cast("int"))
-    )
     new_lookups = looked.select(*KEY, "first_batch", "found", *M)
-    return WeatherRun(keys, new_lookups, new_dim, dim_all, attached)
+    return WeatherRun(keys, new_lookups, new_dim, dim_all, attach_ids(lines, dim_all))

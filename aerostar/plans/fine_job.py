@@ -19,6 +19,7 @@ from aerostar.operators import quality as Qy
 from aerostar.operators.ordering import number_by_batch
 from aerostar.operators.weather import KEY
 from aerostar.plans.star_build import FACT_COLUMNS
+from aerostar.session import cut_lineage
 from aerostar.sources.store import TableStore
 
 M = config.WEATHER_MEASURES
@@ -109,3 +110,29 @@ def run_fine_weather_job(fine: DataFrame, answers: DataFrame, facts_with_key: Da
     facts = with_static_weather(facts_with_key, store.read("dim_estatic"))
     store.replace("fact", facts.select(*FACT_COLUMNS, "id_estatic"))
     return merged
+
+
+def load_complete_rows(fine: DataFrame, answers: DataFrame, facts_with_key: DataFrame, store: TableStore,
+                       threshold: float = config.JOB_GATE_THRESHOLD) -> DataFrame:
+    """Reload the static weather dimension from the fine rows that have every value, and return all facts.
+
+    Rows that lack a value which the rules require go to the table ``quarantine``.  The facts
+    get ``id_estatic`` and, if fine, whether their row was set aside.  Raises ``JobRefused``
+    without any complete row and ``GateRefused`` when the complete ones fail the rules, both
+    before anything is written.
+    """
+    required = [rule.column for rule in Qy.SUITE_FINE_ENRICHED if rule.kind == "not_null"]
+    merged = cut_lineage(merge_fine_weather(fine, answers).withColumn(
+        "__complete", F.forall(F.array(*[F.col(c).isNotNull() for c in required]), lambda has: has)))
+    complete = merged.where("__complete").drop("__complete")
+    if complete.isEmpty():
+        raise JobRefused("no fine-particle row is complete")
+    verdict = fine_enriched_gate(complete, threshold).first()
+    if not verdict["passed"]:
+        raise GateRefused(f"complete fine rows passed {verdict['n_passed']} of {verdict['n_rules']} rules")
+    aside = store.replace("quarantine", merged.where("not __complete").drop("__complete"))
+    dim = store.replace("dim_estatic", dim_static_weather(complete, answers))
+    facts = with_static_weather(facts_with_key, dim).join(
+        aside.select("Fact_ID", F.lit(True).alias("__aside")), "Fact_ID", "left")
+    quarantined = F.when(F.col("Particle_type") == "fine", F.coalesce("__aside", F.lit(False)))
+    return store.replace("fact", facts.select(*FACT_COLUMNS, "id_estatic", quarantined.alias("quarantined")))

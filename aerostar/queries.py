@@ -8,6 +8,8 @@ a dashboard backend calls; the work itself lives in the modules they import.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerostar import config
@@ -19,6 +21,8 @@ from aerostar.plans import envelopes as E
 from aerostar.plans import fine_job as FJ
 from aerostar.plans import gating as GT
 from aerostar.plans import loading as L
+from aerostar.plans import site_series as SS
+from aerostar.plans import upkeep as U
 from aerostar.plans.metrics import batch_metrics as _batch_metrics
 from aerostar.plans.star_build import (
     DIM_DATE_COLUMNS, DIM_SITE_COLUMNS, DIM_WAVELENGTH_COLUMNS, FACT_COLUMNS, facts_of,
@@ -180,6 +184,17 @@ def monthly_resample(spark: SparkSession, data_dir: str, v: str = "temperature_2
     return A.monthly_resample(_fine(spark, data_dir), v)
 
 
+# Sites over time.
+
+def high_aod_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each site's runs of consecutive days with high fine-particle AOD, and the weather during them."""
+    return SS.high_aod_episodes(_fine(spark, data_dir))
+
+
+def site_aod_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change of AOD at each site and wavelength, without the seasonal cycle."""
+    return SS.site_aod_trend(_star(spark, data_dir))
+
 
 # Reading and keying the station export.
 
@@ -341,6 +356,36 @@ def station_days_gated_load(spark: SparkSession, data_dir: str, out_dir: str | N
     return store.read("fact")
 
 
+# Upkeep of a loaded warehouse.
+
+def reprocessed_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replace the fact table by one in which each reading counts once, in its latest version."""
+    keyed = _wh(spark, data_dir).keyed
+    outdated = U.outdated_lines(spark.read.parquet(table_path(data_dir, "station_days")))
+    current = replace(keyed, lines=keyed.lines.join(outdated, "src_seq", "left_anti"))
+    return _store(spark, data_dir, "reprocessed", out_dir).replace("fact", facts_of(current))
+
+
+def weather_retry_failed(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01",
+                         out_dir: str | None = None) -> DataFrame:
+    """Load facts while weather is known only before ``cutoff``, then retry the failed lookups; returns the facts."""
+    store = _store(spark, data_dir, f"weather_retry_{cutoff}", out_dir)
+    keyed = _wh(spark, data_dir).keyed
+    answers = weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily")))
+    if not store.committed():
+        U.load_weather(keyed, answers.where(answers["Date"] < cutoff), store)
+    U.retry_weather(keyed, answers, store)
+    return store.latest("fact")
+
+
+def warehouse_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Account for every band cell of the export by site, up to the facts in the gated warehouse."""
+    loaded = station_days_gated_load(spark, data_dir, out_dir)
+    wh = _wh(spark, data_dir)
+    wide, bands = _typed(spark, table_path(data_dir, "station_days"))
+    return U.reconcile(wide, wh.lines, bands, _store(spark, data_dir, "gated", out_dir).read("verdicts"), loaded)
+
+
 # The fine-particle batch job.
 
 def _fine_input(spark: SparkSession, data_dir: str):
@@ -391,6 +436,13 @@ def fine_weather_job(spark: SparkSession, data_dir: str, out_dir: str | None = N
         return FJ.merge_fine_weather(fine, answers)
 
 
+def fine_weather_clean_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload the static weather from complete fine rows, set the others aside, and key all facts."""
+    wh, fine, answers = _fine_input(spark, data_dir)
+    facts = FJ.load_complete_rows(fine, answers, _facts_with_key(wh), _store(spark, data_dir, "clean_load", out_dir))
+    return facts.select("Fact_ID", "Particle_type", "id_estatic", "quarantined")
+
+
 # The streaming chain over the input topic.
 
 _STREAMS: dict = {}

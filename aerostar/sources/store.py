@@ -41,6 +41,14 @@ class TableStore:
         last = self.committed()
         return df.where(F.col("load") <= last).drop("load") if last else None
 
+    def latest(self, name: str) -> DataFrame | None:
+        """The rows that the last finished load wrote, for tables that each load writes whole."""
+        df = self._raw(name)
+        if df is None:
+            return None
+        done = df.where(F.col("load") <= self.committed())
+        return done.where(F.col("load") == F.lit(done.agg(F.max("load")).first()[0])).drop("load")
+
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to the load under way."""
         df.write.mode("overwrite").parquet(f"{self.path(name)}/load={self.committed() + 1}")
