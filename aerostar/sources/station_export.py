@@ -54,8 +54,8 @@ def read_station_export(spark: SparkSession, path: str) -> tuple[DataFrame, list
 def read_station_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
     """Read the export as CSV files with a header; returns it and its band columns.
 
-    Values stay text until they are typed.  ``line_no`` counts lines in the order of
-    file names and of lines in each file.
+    Values stay text until they are typed; an empty site name or time is empty text.
+    ``line_no`` counts lines in the order of file names and of lines in each file.
     """
     raw = spark.read.options(header=True, escape='"').csv(path)
     bands = config.find_band_columns(raw.columns)
@@ -63,6 +63,7 @@ def read_station_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[st
         header: config.EXPORT_COLUMNS_PLAIN[k] for k, header in config.EXPORT_COLUMNS_HEADER.items()}
     # Tasks read pieces of files in any order, but a piece's lines in theirs.
     piece = ["__file", "__start"]
+    raw = raw.na.fill("", [config.EXPORT_SITE, config.EXPORT_COLUMNS_HEADER["time"]])
     rows = cut_lineage(raw.select(
         F.col("_metadata.file_path").alias("__file"), F.col("_metadata.file_block_start").alias("__start"),
         F.monotonically_increasing_id().alias("__row"),
