@@ -83,14 +83,27 @@ def test_shards_take_odd_rows_and_are_written(spark, odd_docs, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == odd_docs.count()
 
 
-def test_pair_scores_match_a_plain_version(spark):
-    texts = [prose(k, 3 + k) for k in range(30)] + ["", None, "river"]
+def many_words():
+    """300,000 words, many of them numbers that occur once or a few times."""
+    numbers = np.random.default_rng(3).zipf(1.3, (300, 1000)) % 10 ** 9
+    return [" ".join(map(str, row)) for row in numbers] + [" ".join(map(str, numbers[0, 300:800]))]
+
+
+@pytest.mark.parametrize("texts, least_share", [
+    ([prose(k, 3 + k) for k in range(30)] + ["", None, "river"], backoff.LEAST_SHARE),
+    ([prose(k, 3 + k) for k in range(30)] + ["", None, "river"], 0.095),
+    ([prose(k, 3 + k) for k in range(30)] + ["", None, "river"], 1.0),
+    (many_words(), 1e-5),
+], ids=["common words", "common and rare words", "rare words", "many words"])
+def test_pair_scores_match_a_plain_version(spark, texts, least_share):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     words = [["<s>", *(t or "").split(), "</s>"] for t in texts]
     pairs = [Counter(zip(w, w[1:])) for w in words]
     of_all, single = sum(pairs, Counter()), Counter(w for t in words for w in t)
     total = sum(single.values())
-    for row in backoff.score(docs).collect():
+    found = backoff.score(docs, least_share).collect()
+    assert len(found) == len(texts)
+    for row in found:
         own = pairs[row["doc_id"]]
         expected = sum(n * (math.log((of_all[p] - n) / single[p[0]]) if of_all[p] > n
                             else math.log(0.4 * single[p[1]] / total)) for p, n in own.items())
