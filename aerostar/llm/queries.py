@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.llm import backoff, bpe, licenses, mixing, quality_model, quality_rules, sharding, simhash
+from aerostar.session import checkpoint_dir, remove_at_end
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -70,8 +72,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's shard, with the shard's size in bytes."""
-    return sharding.assign(table(spark, data_dir, "documents"))
+    """Write all documents into shards for this session; every written document's shard, with the shard's size in bytes."""
+    docs = table(spark, data_dir, "documents")
+    folder = f"{checkpoint_dir(spark)}/aerostar-shards/{uuid.uuid4().hex}"
+    sharding.write_shards(docs, folder)
+    remove_at_end(spark, folder)
+    return sharding.read_shards(spark, folder, docs.schema)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:

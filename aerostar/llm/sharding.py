@@ -7,8 +7,9 @@ overfill; all others keep their files.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerostar.session import cut_lineage
 
@@ -52,10 +53,20 @@ def _hash() -> Column:
     return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - STEP * STEPS)
 
 
+def _shard(hashed: Column, depth: Column) -> Column:
+    """The name of the shard that shares the hash's first ``depth`` bits."""
+    prefix = F.call_function("shiftrightunsigned", hashed, F.lit(STEP * STEPS) - depth)
+    return F.when(depth == 0, "all").otherwise(F.lpad(F.conv(prefix.cast("string"), 10, 2), depth, F.lit("0")))
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return cut_lineage(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
+                                   _hash().alias("hash")))
+
+
 def _placed(docs: DataFrame, limit: int) -> DataFrame:
     """(doc_id, bytes, hash, shard, depth) for every row."""
-    sizes = cut_lineage(docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-                                    _hash().alias("hash")))
+    sizes = _sizes(docs)
     cells = cut_lineage(directory(sizes, limit))
     placed = None
     for (bits,) in cells.select("cell_bits").distinct().orderBy("cell_bits").collect():
@@ -63,9 +74,7 @@ def _placed(docs: DataFrame, limit: int) -> DataFrame:
         placed = part if placed is None else placed.unionAll(part)
     if placed is None:
         placed = sizes.withColumn("depth", F.lit(0))
-    bits = F.lpad(F.conv(F.expr(f"shiftrightunsigned(hash, {STEP * STEPS} - depth)").cast("string"), 10, 2),
-                  F.col("depth"), F.lit("0"))
-    return placed.select("doc_id", "bytes", "hash", F.when(F.col("depth") == 0, "all").otherwise(bits).alias("shard"),
+    return placed.select("doc_id", "bytes", "hash", _shard(F.col("hash"), F.col("depth")).alias("shard"),
                          F.col("depth").cast("int").alias("depth"))
 
 
@@ -81,7 +90,27 @@ def assign(docs: DataFrame, limit: int = SHARD_BYTES) -> DataFrame:
 
 
 def write_shards(docs: DataFrame, folder: str, limit: int = SHARD_BYTES) -> None:
-    """Write the documents as Parquet files in one subfolder for each shard."""
-    shards = _placed(docs, limit).select(F.col("hash").alias("__hash"), "shard").distinct()
-    (docs.drop("shard").withColumn("__hash", _hash()).join(shards, "__hash").drop("__hash")
-     .repartition("shard").write.partitionBy("shard").parquet(folder))
+    """Write the documents as Parquet files in one subfolder for each shard.
+
+    The directory is sent to all tasks, so texts are shuffled once.
+    """
+    cells = cut_lineage(directory(_sizes(docs), limit))
+    docs, columns, depths = docs.drop("shard"), [c for c in docs.columns if c != "shard"], []
+    for (bits,) in cells.select("cell_bits").distinct().orderBy("cell_bits").collect():
+        part = cells.where(F.col("cell_bits") == bits).select(
+            F.col("cell").alias(f"__cell{bits}"), F.col("depth").alias(f"__depth{bits}"))
+        prefix = F.shiftrightunsigned(_hash(), STEP * STEPS - bits)
+        docs = docs.join(F.broadcast(part), prefix == F.col(f"__cell{bits}"), "left")
+        depths.append(F.col(f"__depth{bits}"))
+    docs = docs.select(*columns, _shard(_hash(), F.coalesce(*depths, F.lit(0))).alias("shard"))
+    docs.repartition("shard").write.partitionBy("shard").parquet(folder)
+
+
+def read_shards(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """(doc_id, bytes, shard, depth, shard_bytes) for every document in the written files; ``schema`` is the documents'."""
+    fields = [schema["doc_id"], schema["text"], T.StructField("shard", T.StringType())]
+    rows = spark.read.schema(T.StructType(fields)).parquet(folder).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), "shard",
+        F.when(F.col("shard") == "all", 0).otherwise(F.length("shard")).alias("depth"))
+    sizes = rows.groupBy("shard").agg(F.sum("bytes").alias("shard_bytes"))
+    return rows.join(F.broadcast(sizes), "shard").select("doc_id", "bytes", "shard", "depth", "shard_bytes")

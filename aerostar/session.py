@@ -48,6 +48,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def remove_at_end(spark: SparkSession, path: str) -> None:
+    """Have a folder that this session wrote removed when its JVM ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` as a Parquet table in the shared checkpoint folder.
 
@@ -56,9 +62,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     adaptive execution exact sizes for the next stage.  The table is removed
     when the session's JVM ends.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark)}/aerostar-tables/{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(df.sparkSession)}/aerostar-tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
-    return spark.read.schema(df.schema).parquet(path)
+    remove_at_end(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from aerostar.llm import backoff, imatch, licenses, preferences, sharding
+from aerostar.llm import backoff, imatch, licenses, preferences, queries, sharding
 
 WORDS = "river stone cloud amber field north quiet lantern copper maple".split()
 
@@ -83,6 +83,17 @@ def test_shards_take_odd_rows_and_are_written(spark, odd_docs, tmp_path):
     assert spark.read.parquet(str(tmp_path / "shards")).count() == odd_docs.count()
 
 
+def test_shard_report_comes_from_files_that_hold_all_texts(spark, odd_docs, scratch):
+    odd_docs.write.parquet(f"{scratch}/documents.parquet")
+    found = queries.document_shards(spark, scratch)
+    files = found.inputFiles()
+    assert files and all("/shard=" in f for f in files)
+    assert sorted(map(str, spark.read.parquet(*files).select("text").collect())) == sorted(map(str, odd_docs.select("text").collect()))
+    sharding.write_shards(odd_docs, f"{scratch}/shards", 50)
+    written = sharding.read_shards(spark, f"{scratch}/shards", odd_docs.schema)
+    assert sorted(map(str, written.collect())) == sorted(map(str, sharding.assign(odd_docs, 50).collect()))
+
+
 def many_words():
     """300,000 words, many of them numbers that occur once or a few times."""
     numbers = np.random.default_rng(3).zipf(1.3, (300, 1000)) % 10 ** 9
