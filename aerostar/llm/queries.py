@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import backoff, bpe, licenses, mixing, quality_model, quality_rules, sharding, simhash
+from aerostar.llm import backoff, bpe, licenses, mixing, quality_model, quality_rules, sharding, simhash, whitening
 from aerostar.session import checkpoint_dir, remove_at_end
 
 
@@ -83,3 +83,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that every document names, and where."""
     return licenses.scan(table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coordinates of every embedding along the four directions of largest variance, one row for each."""
+    found = whitening.whiten(table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    explained = F.array(*map(F.lit, found.explained)).cast("array<double>")
+    return found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened")).select(
+        "vec_id", (F.col("k") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("k")].alias("explained"), F.lit(found.identity_error).alias("identity_error"))
