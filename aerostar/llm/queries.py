@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import backoff, bpe, licenses, mixing, quality_model, quality_rules, sharding, simhash, whitening
+from aerostar.llm import backoff, bpe, licenses, mixing, packing, quality_model, quality_rules, sharding, simhash, whitening
 from aerostar.session import checkpoint_dir, remove_at_end
 
 
@@ -92,3 +92,9 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("k", "whitened")).select(
         "vec_id", (F.col("k") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
         explained[F.col("k")].alias("explained"), F.lit(found.identity_error).alias("identity_error"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the pieces of every document's token ids stand in training sequences, with a checksum of each."""
+    found = packing.pack(table(spark, data_dir, "documents"), tokenizer_path())
+    return found.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
