@@ -20,6 +20,7 @@ from aerostar.operators.ordering import number_by_batch
 from aerostar.operators.weather import KEY
 from aerostar.plans.star_build import FACT_COLUMNS
 from aerostar.session import cut_lineage
+from aerostar.sources.export import export_csv
 from aerostar.sources.store import TableStore
 
 M = config.WEATHER_MEASURES
@@ -70,15 +71,24 @@ def with_static_weather(facts_with_key: DataFrame, dim_static: DataFrame) -> Dat
     return found.withColumn("id_estatic", F.when(F.col("Particle_type") == "fine", F.col("id_estatic")))
 
 
-def backfill_estatic(facts_with_key: DataFrame, dim_static: DataFrame) -> DataFrame:
-    """(Fact_ID, Particle_type, id_estatic) of every fact."""
-    return with_static_weather(facts_with_key, dim_static).select("Fact_ID", "Particle_type", "id_estatic")
-
-
 def fine_enriched_gate(merged: DataFrame, threshold: float = config.JOB_GATE_THRESHOLD) -> DataFrame:
     return Qy.table_score(merged, Qy.SUITE_FINE_ENRICHED, threshold)
 
 
+def staged_merge(fine: DataFrame, answers: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """The merged rows and the answers, with every step written to a staging folder and the merged rows also as CSV."""
+    staging = f"{store.root}/staging/{uuid.uuid4().hex}"
+
+    def staged(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{staging}/{name}")
+        return df.sparkSession.read.parquet(f"{staging}/{name}")
+
+    fine, answers = staged("raw", fine), staged("weather", answers)
+    merged = staged("merged", merge_fine_weather(fine, answers))
+    export_csv(merged, f"{staging}/merged_csv")
+    return merged, answers
+
+
 def run_fine_weather_job(fine: DataFrame, answers: DataFrame, facts_with_key: DataFrame,
                          store: TableStore, threshold: float = config.JOB_GATE_THRESHOLD) -> DataFrame:
     """Run the whole job and return the merged rows.
@@ -94,24 +104,24 @@ def run_fine_weather_job(fine: DataFrame, answers: DataFrame, facts_with_key: Da
     if looked.isEmpty():
         raise JobRefused("no weather key got an answer")
 
-    staging = f"{store.root}/staging/{uuid.uuid4().hex}"
-
-    def staged(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{staging}/{name}")
-        return df.sparkSession.read.parquet(f"{staging}/{name}")
-
-    fine, looked = staged("raw", fine), staged("weather", looked)
-    merged = staged("merged", merge_fine_weather(fine, looked))
-    merged.write.option("header", True).option("encoding", "UTF-8").csv(f"{staging}/merged_csv")
+    merged, looked = staged_merge(fine, looked, store)
     verdict = fine_enriched_gate(merged, threshold).first()
     if not verdict["passed"]:
         raise GateRefused(f"enriched fine table passed {verdict['n_passed']} of {verdict['n_rules']} rules")
-    store.replace("dim_estatic", dim_static_weather(merged, looked))
-    facts = with_static_weather(facts_with_key, store.read("dim_estatic"))
-    store.replace("fact", facts.select(*FACT_COLUMNS, "id_estatic"))
+    reload_static_weather(dim_static_weather(merged, looked), facts_with_key, store)
     return merged
 
 
+def reload_static_weather(dim: DataFrame, facts_with_key: DataFrame, store: TableStore) -> None:
+    """Replace the static weather dimension, and with it the facts, whose ``id_estatic`` refers to it.
+
+    Readers see both change at once.  A stop on the way leaves both as they were; the job then starts anew.
+    """
+    facts = with_static_weather(facts_with_key, store.replace("dim_estatic", dim))
+    store.replace("fact", facts.select(*FACT_COLUMNS, "id_estatic"))
+    store.commit()
+
+
 def load_complete_rows(fine: DataFrame, answers: DataFrame, facts_with_key: DataFrame, store: TableStore,
                        threshold: float = config.JOB_GATE_THRESHOLD) -> DataFrame:
     """Reload the static weather dimension from the fine rows that have every value, and return all facts.
@@ -135,4 +145,6 @@ def load_complete_rows(fine: DataFrame, answers: DataFrame, facts_with_key: Data
     facts = with_static_weather(facts_with_key, dim).join(
         aside.select("Fact_ID", F.lit(True).alias("__aside")), "Fact_ID", "left")
     quarantined = F.when(F.col("Particle_type") == "fine", F.coalesce("__aside", F.lit(False)))
-    return store.replace("fact", facts.select(*FACT_COLUMNS, "id_estatic", quarantined.alias("quarantined")))
+    loaded = store.replace("fact", facts.select(*FACT_COLUMNS, "id_estatic", quarantined.alias("quarantined")))
+    store.commit()
+    return loaded

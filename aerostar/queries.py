@@ -263,8 +263,10 @@ def weather_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_lookup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Every weather key with its answer or failure, kept as the table of tried keys."""
-    return _store(spark, data_dir, "weather", out_dir).replace("weather_cache", _wh(spark, data_dir).weather.new_lookups)
+    """Every weather key with its answer or failure.  Keys that the stored cache holds are not looked up again."""
+    store = _store(spark, data_dir, "weather", out_dir)
+    answers = weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily")))
+    return U.cached_lookups(_wh(spark, data_dir).weather.keys, answers, store)
 
 
 def dim_weather_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,7 +303,7 @@ def batch_suite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_gate_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Whether each batch may enter the warehouse, kept as a table."""
     found = GT.verdicts(GT.warehouse_batch_tables(_wh(spark, data_dir)))
-    return _store(spark, data_dir, "gate", out_dir).replace("verdicts", found)
+    return _replaced(_store(spark, data_dir, "gate", out_dir), "verdicts", found)
 
 
 def _accepted_facts(wh) -> DataFrame:
@@ -326,6 +328,13 @@ def _store(spark: SparkSession, data_dir: str, job: str, out_dir: str | None) ->
     return TableStore(spark, out_dir or default_output_root(spark, job, data_dir))
 
 
+def _replaced(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Replace one table of the store, and return it."""
+    rows = store.replace(name, df)
+    store.commit()
+    return rows
+
+
 def station_days_to_star(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the whole export into the star schema; returns the fact table."""
     store = _store(spark, data_dir, "star", out_dir)
@@ -348,14 +357,36 @@ def star_incremental_upsert(spark: SparkSession, data_dir: str, k: int = 3,
     return store.read("dim_site").select(*DIM_SITE_COLUMNS)
 
 
+def _gated_load(spark: SparkSession, data_dir: str, store: TableStore, first_lines: int | None = None) -> None:
+    wide, bands = _typed(spark, table_path(data_dir, "station_days"))
+    if first_lines is not None:
+        wide = wide.where(wide["src_seq"] < first_lines)
+    L.gated_load(wide, bands, spark.read.parquet(table_path(data_dir, "country_shapes")),
+                 weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily"))), store)
+
+
 def station_days_gated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load admitted batches with weather; returns the warehouse fact table."""
-    wh = _wh(spark, data_dir)
     store = _store(spark, data_dir, "gated", out_dir)
-    L.gated_load(wh, store)
+    _gated_load(spark, data_dir, store)
     return store.read("fact")
 
 
+def grown_export_load(spark: SparkSession, data_dir: str, n_first: int | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """Load the export when it had ``n_first`` lines (by default a third), and again when it has all.
+
+    Returns the warehouse's facts with the number of the load that brought them.
+    """
+    if n_first is None:
+        n_first = spark.read.parquet(table_path(data_dir, "station_days")).count() // 3
+    store = _store(spark, data_dir, f"grown_{n_first}", out_dir)
+    if not store.committed():
+        _gated_load(spark, data_dir, store, n_first)
+    _gated_load(spark, data_dir, store)
+    return store.read("fact", load_no=True)
+
+
 # Upkeep of a loaded warehouse.
 
 def reprocessed_readings_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -363,7 +394,7 @@ def reprocessed_readings_merge(spark: SparkSession, data_dir: str, out_dir: str
     keyed = _wh(spark, data_dir).keyed
     outdated = U.outdated_lines(spark.read.parquet(table_path(data_dir, "station_days")))
     current = replace(keyed, lines=keyed.lines.join(outdated, "src_seq", "left_anti"))
-    return _store(spark, data_dir, "reprocessed", out_dir).replace("fact", facts_of(current))
+    return _replaced(_store(spark, data_dir, "reprocessed", out_dir), "fact", facts_of(current))
 
 
 def weather_retry_failed(spark: SparkSession, data_dir: str, cutoff: str = "2020-01-01",
@@ -395,16 +426,17 @@ def _fine_input(spark: SparkSession, data_dir: str):
     return wh, fine, answers
 
 
-def merge_fine_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_fine_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fine rows with their daily weather, staged as files and written as CSV too."""
     _, fine, answers = _fine_input(spark, data_dir)
-    return FJ.merge_fine_weather(fine, answers)
+    return FJ.staged_merge(fine, answers, _store(spark, data_dir, "merge", out_dir))[0]
 
 
 def dim_static_weather(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the static weather dimension and replace its table."""
     _, fine, answers = _fine_input(spark, data_dir)
     dim = FJ.dim_static_weather(FJ.merge_fine_weather(fine, answers), answers)
-    return _store(spark, data_dir, "static_weather", out_dir).replace("dim_estatic", dim)
+    return _replaced(_store(spark, data_dir, "static_weather", out_dir), "dim_estatic", dim)
 
 
 def _facts_with_key(wh) -> DataFrame:
@@ -412,10 +444,20 @@ def _facts_with_key(wh) -> DataFrame:
     return f.withColumnRenamed("site_lat", "Latitude").withColumnRenamed("site_lon", "Longitude")
 
 
-def backfill_estatic(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_static_weather(spark: SparkSession, data_dir: str, store: TableStore, since: str | None = None) -> None:
+    """Rebuild the static weather dimension and the facts' keys into it; ``since`` limits the weather that is known."""
     wh, fine, answers = _fine_input(spark, data_dir)
-    dim = FJ.dim_static_weather(FJ.merge_fine_weather(fine, answers), answers)
-    return FJ.backfill_estatic(_facts_with_key(wh), dim)
+    if since is not None:
+        answers = answers.where(answers["Date"] >= since)
+    FJ.reload_static_weather(FJ.dim_static_weather(FJ.merge_fine_weather(fine, answers), answers), _facts_with_key(wh),
+                             store)
+
+
+def backfill_estatic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rewrite all facts with the id of their static weather row; returns their ids and keys."""
+    store = _store(spark, data_dir, "backfill", out_dir)
+    reload_static_weather(spark, data_dir, store)
+    return store.read("fact").select("Fact_ID", "Particle_type", "id_estatic")
 
 
 def fine_enriched_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(at) and files.getFileStatus(at).isDirectory()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly inside ``path``; none if it does not exist."""
+    files, at = _located(spark, path)
+    return [f.getPath().toString() for f in files.listStatus(at) if f.isDirectory()] if files.exists(at) else []
+
+
 def version(spark: SparkSession, path: str) -> tuple:
     """The full path with its size and latest change; a table with other data has another version."""
     files, at = _located(spark, path)
