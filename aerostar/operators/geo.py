@@ -15,21 +15,23 @@ from pyspark.sql import functions as F
 
 GRID_DEGREES = 5
 
-# Per ring of a candidate part: is the point on one of its edges, and is it
-# inside the ring by the even-odd rule.  ``px``/``py`` are the point's
-# longitude and latitude.  Horizontal edges never cross the ray, and the CASE
-# guard keeps them from dividing by zero.
+# Coordinates as they are written, to ten decimals: products of differences are then exact, and a
+# point lies on a sloped border or beside it without rounding.
+_EXACT = "decimal(13, 10)"
+
+# Per ring of a candidate part: is the point on one of its edges, and is it inside the ring by the
+# even-odd rule.  ``px``/``py`` are the point's longitude and latitude.  ``side`` is the point's
+# side of the line through an edge: 0 on the line, positive left of an edge that goes up.
 _RING_TESTS = """
-transform(rings, r -> named_struct(
-  'on_ring', exists(sequence(0, size(r) - 2), i ->
-      (r[i + 1].x - r[i].x) * (py - r[i].y) - (r[i + 1].y - r[i].y) * (px - r[i].x) = 0
-      AND px BETWEEN least(r[i].x, r[i + 1].x) AND greatest(r[i].x, r[i + 1].x)
-      AND py BETWEEN least(r[i].y, r[i + 1].y) AND greatest(r[i].y, r[i + 1].y)),
-  'odd', aggregate(sequence(0, size(r) - 2), false, (acc, i) ->
-      acc != (CASE WHEN (r[i].y > py) != (r[i + 1].y > py)
-                   THEN px < r[i].x + (py - r[i].y) * (r[i + 1].x - r[i].x) / (r[i + 1].y - r[i].y)
-                   ELSE false END))
-))
+transform(transform(exact_rings, r -> transform(sequence(0, size(r) - 2), i -> named_struct(
+    'a', r[i], 'b', r[i + 1],
+    'side', (r[i + 1].x - r[i].x) * (y - r[i].y) - (r[i + 1].y - r[i].y) * (x - r[i].x)))),
+  edges -> named_struct(
+    'on_ring', exists(edges, e -> e.side = 0
+        AND x BETWEEN least(e.a.x, e.b.x) AND greatest(e.a.x, e.b.x)
+        AND y BETWEEN least(e.a.y, e.b.y) AND greatest(e.a.y, e.b.y)),
+    'odd', aggregate(edges, false, (odd, e) ->
+        odd != ((e.a.y > y) != (e.b.y > y) AND (e.side > 0) = (e.b.y > e.a.y)))))
 """
 
 
@@ -55,12 +57,14 @@ def site_country(positions: DataFrame, shapes: DataFrame, lat: str = "Latitude",
     """
     cell = lambda degrees: F.floor(F.col(degrees) / GRID_DEGREES)
     pts = positions.select(F.col(lat).alias("py"), F.col(lon).alias("px")).distinct()
-    parts = (polygon_parts(shapes)
+    exact = f"array<array<struct<x: {_EXACT}, y: {_EXACT}>>>"
+    parts = (polygon_parts(shapes).withColumn("exact_rings", F.col("rings").cast(exact)).drop("rings")
              .withColumn("cell_x", F.explode(F.sequence(cell("min_x"), cell("max_x"))))
              .withColumn("cell_y", F.explode(F.sequence(cell("min_y"), cell("max_y")))))
     cand = pts.withColumns({"cell_x": cell("px"), "cell_y": cell("py")}).join(parts, ["cell_x", "cell_y"]).where(
         F.col("px").between(F.col("min_x"), F.col("max_x")) & F.col("py").between(F.col("min_y"), F.col("max_y"))
-    ).select("px", "py", "Country", "Continent", F.expr(_RING_TESTS).alias("t"))
+    ).withColumns({"x": F.col("px").cast(_EXACT), "y": F.col("py").cast(_EXACT)}).select(
+        "px", "py", "Country", "Continent", F.expr(_RING_TESTS).alias("t"))
     on_any = F.exists("t", lambda r: r["on_ring"])
     in_hole = F.exists(F.slice("t", F.lit(2), F.size("t")), lambda r: r["odd"])
     strict = F.col("t")[0]["odd"] & ~on_any & ~in_hole

@@ -20,5 +20,8 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read an exported table back unchanged: an empty field is NULL, and ``""`` is empty text."""
-    return spark.read.schema(schema).options(**_FORMAT, nullValue="\0", emptyValue="").csv(path)
+    """Read an exported table back unchanged: an empty field is NULL, and ``""`` is empty text.
+
+    Text may hold line breaks, so each file is read as a whole; an export has many files.
+    """
+    return spark.read.schema(schema).options(**_FORMAT, nullValue="\0", emptyValue="", multiLine=True, lineSep="\n").csv(path)

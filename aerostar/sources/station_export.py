@@ -51,13 +51,15 @@ def read_station_export(spark: SparkSession, path: str) -> tuple[DataFrame, list
     return spark.read.schema(export_schema(bands)).parquet(path), bands
 
 
-def read_station_csv(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
+def read_station_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> tuple[DataFrame, list[str]]:
     """Read the export as CSV files with a header; returns it and its band columns.
 
     Values stay text until they are typed; an empty site name or time is empty text.
     ``line_no`` counts lines in the order of file names and of lines in each file.
+    Text may hold line breaks.  For one very large file known to have none, turn ``line_breaks``
+    off: Spark can then split the file among tasks.
     """
-    raw = spark.read.options(header=True, escape='"').csv(path)
+    raw = spark.read.options(header=True, escape='"', multiLine=line_breaks).csv(path)
     bands = config.find_band_columns(raw.columns)
     named = {config.EXPORT_SITE: config.EXPORT_SITE} | {
         header: config.EXPORT_COLUMNS_PLAIN[k] for k, header in config.EXPORT_COLUMNS_HEADER.items()}

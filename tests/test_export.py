@@ -17,16 +17,17 @@ def test_a_csv_export_is_typed_as_its_table(spark, sf0001, scratch):
     before = spark.conf.get(size)
     spark.conf.set(size, "20000")  # several tasks read each file
     try:
-        got = typed_wide_rows_from_export(*read_station_csv(spark, f"{scratch}/csv"))
         want, _ = typed_wide_rows(spark, path)
-        assert got.count() == want.count() > 0
-        assert got.select(*want.columns).exceptAll(want).isEmpty()
+        for line_breaks in (True, False):
+            got = typed_wide_rows_from_export(*read_station_csv(spark, f"{scratch}/csv", line_breaks))
+            assert got.count() == want.count() > 0
+            assert got.select(*want.columns).exceptAll(want).isEmpty()
     finally:
         spark.conf.set(size, before)
 
 
 def test_csv_round_trip(spark, scratch):
-    texts = ["", None, " outer ", 'say "hi", ok', "Łódź\\", "\\", '"', ",", "null", "a;b"]
+    texts = ["", None, " outer ", 'say "hi", ok', "Łódź\\", "\\", '"', ",", "null", "a;b", "two\nlines", "\n", "a\r\nb", "\r"]
     rows = spark.createDataFrame([(k, t, 0.1 * k if k % 2 else None) for k, t in enumerate(texts)], "k int, t string, x double")
     export_csv(rows, f"{scratch}/t.csv")
     assert sorted(map(tuple, read_csv(spark, f"{scratch}/t.csv", rows.schema).collect())) == sorted(map(tuple, rows.collect()))
@@ -40,3 +41,14 @@ def test_fine_scatter_keeps_rows_with_a_value(spark):
     fine = spark.createDataFrame(rows, "Fact_ID long, temperature_2m_mean double, AOD_Value double, Year int, AERONET_Site string")
     assert sorted(map(tuple, fine_climate_scatter(fine).collect())) == [(1, 20.5, 0.3, "2015"), (3, 20.5, 0.3, "2016")]
     assert [r["colour"] for r in fine_climate_scatter(fine, colour="AERONET_Site").orderBy("Fact_ID").collect()] == ["A", " B"]
+
+
+def test_a_site_name_may_hold_a_line_break(spark, scratch):
+    header = [config.EXPORT_SITE, *config.EXPORT_COLUMNS_HEADER.values(), "AOD_500nm"]
+    names = ["Up\nHill", "Plain", 'The "Hut",\nvalley']
+    rows = spark.createDataFrame([(n, "1:2:2020", "12:00:00", 1.0, 1.6, 10.0, 20.0, 5.0, 0.1 * k) for k, n in enumerate(names)],
+                                 header)
+    export_csv(rows.coalesce(1), f"{scratch}/csv")
+    got, bands = read_station_csv(spark, f"{scratch}/csv")
+    assert [(r["line_no"], r["AERONET_Site"]) for r in got.orderBy("line_no").collect()] == [*enumerate(names)]
+    assert bands == ["AOD_500nm"]

@@ -42,6 +42,19 @@ def test_site_country_rules(spark):
     assert got[(4.0, 4.0)] == "Alpha"              # hole corner on both rings: smallest name
 
 
+def test_points_on_sloped_borders_belong_to_a_country(spark):
+    # Two made-up triangles that share the border from (0, 0) to (3, 1).
+    shapes = spark.createDataFrame([("Upper", "Asia", 0, [_ring((0, 0), (3, 1), (0, 4))]),
+                                    ("Lower", "Asia", 0, [_ring((0, 0), (3, 0), (3, 1))])],
+                                   "Country string, Continent string, part_no int, rings array<array<struct<x:double,y:double>>>")
+    on = [(k / 10, 3 * k / 10) for k in range(1, 10)] + [(0.1, 0.3), (0.123457, 0.370371)]
+    on = {(round(y, 6), round(x, 6)): "Lower" for y, x in on}  # the smaller name
+    beside = {(0.1000001, 0.3): "Upper", (0.0999999, 0.3): "Lower", (3.0, 1.0): "Upper", (3.1, 1.0): None}
+    points = spark.createDataFrame([*on, *beside], "Latitude double, Longitude double")
+    got = {(r["Latitude"], r["Longitude"]): r["Country"] for r in site_country(points, shapes).collect()}
+    assert got == on | beside
+
+
 def test_shape_parts_area_and_counts(spark):
     rows = {(r["Country"], r["part_no"]): r for r in shape_parts(_shapes(spark)).collect()}
     a = rows[("Alpha", 0)]
