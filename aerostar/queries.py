@@ -497,9 +497,11 @@ def _stream_store(spark: SparkSession, data_dir: str):
     root = default_output_root(spark, "stream", data_dir)
     key = (spark.sparkContext.applicationId, root)
     if key not in _STREAMS:
+        partitions = spark.read.parquet(table_path(data_dir, "obs_messages")).select("partition").distinct().collect()
         settings = StreamSettings(
             spark.read.parquet(table_path(data_dir, "country_shapes")),
             weather_answers(spark.read.parquet(table_path(data_dir, "weather_daily"))),
+            partitions=sorted(r["partition"] for r in partitions),
         )
         _STREAMS[key] = run_stream(message_files(spark, table_path(data_dir, "obs_messages")), f"{root}/state",
                                    f"{root}/checkpoint", settings)
@@ -533,9 +535,11 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fine_sample_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole fine-particle batches in stream order until at least 5,000 rows; also written as CSV."""
-    from aerostar.streaming.outputs import collect_fine_sample
+    from aerostar.streaming.outputs import follow_fine_sample
     store = _stream_store(spark, data_dir)
-    return collect_fine_sample(store.read("fine_particles"), csv_path=store.root + "/../fine_sample_csv")
+    root = store.root.rsplit("/", 1)[0]
+    sample = follow_fine_sample(spark, store, f"{root}/fine_sample_checkpoint", f"{root}/fine_sample")
+    return store.read("fine_particles").drop("batch_no").limit(0) if sample is None else sample
 
 
 def live_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
