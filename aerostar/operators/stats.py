@@ -1,11 +1,11 @@
 """Distribution statistics that stay distributed.
 
-Exact quantiles do not gather a group's rows into one task.  Rows are first
-reduced to (group, value, count) with map-side partial aggregation, and those
-counts are sorted into ranges of values of about equal size.  A value's rank is
-the count of the ranges before its own plus the count before it in its range,
-so no task sees more than one range.  The quantile is read at the interpolated
-position q * (n - 1), as pandas and Spark's ``percentile`` define it.
+Exact quantiles neither sort nor sample the values.  Rows are first reduced to
+(group, value, count) with map-side partial aggregation.  A histogram then tells
+which cells hold the wanted ranks; only the values in these cells are looked at
+again, in finer cells, until so few are left that one task can rank them.  The
+quantile is read at the interpolated position q * (n - 1), as pandas and Spark's
+``percentile`` define it.
 """
 
 from __future__ import annotations
@@ -15,43 +15,65 @@ from pyspark.sql import functions as F
 
 from aerostar.session import cut_lineage
 
+#: Most distinct values of a histogram cell that are ranked in one task; larger cells are split.
+MOST_RANKED = 500_000
+#: Equal parts into which such a cell is split.
+PARTS = 1024
+
 
 def value_counts(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """(groups..., value, cnt) over non-NULL values."""
     return df.filter(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("cnt"))
 
 
-def _ranged(vc: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """Value counts, stored with the number ``__range`` of the sorted range that holds each value."""
-    return cut_lineage(vc.repartitionByRange(*groups, value).withColumn("__range", F.spark_partition_id()))
-
-
-def _ranked(ranged: DataFrame, groups: list[str], value: str) -> DataFrame:
-    """Add 0-based first rank ``r0`` and last rank ``r1`` of each distinct value, and group size ``n``."""
-    # One row per group and range: a small table, whatever the number of values.
-    totals = ranged.groupBy(*groups, "__range").agg(F.sum("cnt").alias("__total"))
-    earlier = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
-    before = totals.select(
-        *[F.col(g).alias(f"__of_{g}") for g in groups], F.col("__range").alias("__of_range"),
-        F.coalesce(F.sum("__total").over(earlier), F.lit(0)).alias("__before"),
-        F.sum("__total").over(Window.partitionBy(*groups)).alias("n"))
-    same = F.col("__range") == F.col("__of_range")
-    for g in groups:
-        same = same & F.col(g).eqNullSafe(F.col(f"__of_{g}"))
-    within = Window.partitionBy(*groups, "__range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    return (
-        ranged.withColumn("__within", F.coalesce(F.sum("cnt").over(within), F.lit(0)))
-        .join(before, same)
-        .withColumn("r0", F.col("__before") + F.col("__within"))
-        .withColumn("r1", F.col("r0") + F.col("cnt") - 1)
-        .select(*groups, value, "cnt", "r0", "r1", "n")
-    )
+def _first_cell(v: Column) -> Column:
+    """Number of the histogram cell of a value: eighths of a power of two, in the values' order."""
+    v = v.cast("double")
+    size = F.least(F.abs(v), F.lit(1.7e308))
+    return (F.when(F.isnan(v), 100_000).when(v == 0, 0)
+            .otherwise(F.signum(v) * (F.floor(8 * (F.log2(size) + 1075)) + 1)).cast("long"))
+
+
+def _wanted_ranks(qs: dict[str, float]) -> list[Column]:
+    return [end(F.lit(q) * (F.col("n") - 1)) for q in qs.values() for end in (F.floor, F.ceil)]
+
+
+def _ranked(counts: DataFrame, groups: list[str], value: str, qs: dict[str, float]) -> DataFrame:
+    """The values near the wanted quantiles with first rank ``r0``, last rank ``r1`` and their group's size ``n``."""
+    keys = [*groups, "__at", "__cell"]
+    rows = counts.select(*groups, value, "cnt", F.lit(None).cast("long").alias("n"), F.lit(0).cast("long").alias("__at"),
+                         _first_cell(F.col(value)).alias("__cell"))
+    while True:
+        # A cell is known by the rank at which it begins, so cells of all rounds have the values' order.
+        earlier = Window.partitionBy(*groups, "__at").orderBy("__cell").rowsBetween(Window.unboundedPreceding, -1)
+        cells = rows.groupBy(*keys).agg(
+            F.sum("cnt").alias("__size"), F.count(F.lit(1)).alias("__values"), F.max("n").alias("n"),
+            F.min(value).cast("double").alias("__low"), F.max(value).cast("double").alias("__high"))
+        cells = (cells.withColumn("__from", F.col("__at") + F.coalesce(F.sum("__size").over(earlier), F.lit(0)))
+                 .withColumn("n", F.coalesce("n", F.sum("__size").over(Window.partitionBy(*groups)))))
+        inside = [(F.col("__from") <= r) & (r < F.col("__from") + F.col("__size")) for r in _wanted_ranks(qs)]
+        held = cut_lineage(cells.where(F.greatest(*inside, F.lit(False))))
+        found = held.select(*(F.col(k).alias(f"__of{k}") for k in keys), "__from", "__low", "__high",
+                            F.col("n").alias("__n"))
+        same = F.lit(True)
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(F.col(f"__of{k}"))
+        rows = rows.join(found, same).select(*groups, value, "cnt", F.col("__n").alias("n"),
+                                             F.col("__from").alias("__at"), "__low", "__high")
+        if (held.agg(F.max("__values")).first()[0] or 0) <= MOST_RANKED:
+            break
+        part = (F.col(value) - F.col("__low")) / F.nullif(F.col("__high") - F.col("__low"), F.lit(0.0))
+        rows = (rows.withColumn("__cell", F.coalesce(F.floor(part * PARTS), F.lit(0)).cast("long"))
+                .drop("__low", "__high"))
+    before = Window.partitionBy(*groups, "__at").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.withColumn("r0", F.col("__at") + F.coalesce(F.sum("cnt").over(before), F.lit(0)))
+            .withColumn("r1", F.col("r0") + F.col("cnt") - 1).select(*groups, value, "cnt", "r0", "r1", "n"))
 
 
 def exact_quantiles(df: DataFrame, groups: list[str], value: str, qs: dict[str, float]) -> DataFrame:
     """One row per group: ``n`` and one column per entry of ``qs``, linearly interpolated."""
-    ranged = _ranged(value_counts(df, groups, value), groups, value)
-    return _quantiles_from_ranked(_ranked(ranged, groups, value), groups, value, qs)
+    counts = cut_lineage(value_counts(df, groups, value))
+    return _quantiles_from_ranked(_ranked(counts, groups, value, qs), groups, value, qs)
 
 
 def _quantiles_from_ranked(ranked: DataFrame, groups: list[str], value: str, qs: dict[str, float]) -> DataFrame:
@@ -77,23 +99,18 @@ def _attach(left: DataFrame, right: DataFrame, groups: list[str]) -> DataFrame:
 
 def box_summary(df: DataFrame, groups: list[str], value: str) -> DataFrame:
     """Quartiles, whiskers at 1.5 IQR (last value inside the fence) and outlier count."""
-    vc = _ranged(value_counts(df, groups, value), groups, value)
-    q = _quantiles_from_ranked(_ranked(vc, groups, value), groups, value,
-                               {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = (
-        q.withColumn("__lo_f", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")))
-        .withColumn("__hi_f", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    )
+    vc = cut_lineage(value_counts(df, groups, value))
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    q = _quantiles_from_ranked(_ranked(vc, groups, value, quartiles), groups, value, quartiles)
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
     v = F.col(value)
-    inner = F.when(v.between(F.col("__lo_f"), F.col("__hi_f")), v)
-    per = _attach(vc, fences.select(*groups, "__lo_f", "__hi_f"), groups).groupBy(*groups).agg(
-        F.min(inner).alias("lower_whisker"),
-        F.max(inner).alias("upper_whisker"),
-        F.sum(F.when(~v.between(F.col("__lo_f"), F.col("__hi_f")), F.col("cnt")).otherwise(0))
-        .cast("long").alias("n_outliers"),
+    fenced = v.between(F.col("q1") - reach, F.col("q3") + reach)
+    return _attach(vc, q, groups).groupBy(*groups).agg(
+        *(F.max(c).alias(c) for c in ["n", *quartiles]),
+        F.min(F.when(fenced, v)).alias("lower_whisker"),
+        F.max(F.when(fenced, v)).alias("upper_whisker"),
+        F.sum(F.when(~fenced, F.col("cnt")).otherwise(0)).cast("long").alias("n_outliers"),
     )
-    res = _attach(fences, per, groups)
-    return res.select(*groups, "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "n_outliers")
 
 
 def equal_width_bin(value: Column, lo: Column, hi: Column, bins: int) -> Column:

@@ -1,7 +1,9 @@
 """Distributed exact quantiles and box summaries against numpy."""
 
 import numpy as np
+import pytest
 
+from aerostar.operators import stats
 from aerostar.operators.stats import box_summary, equal_width_bin, exact_quantiles
 from pyspark.sql import functions as F
 
@@ -24,6 +26,27 @@ def test_quantiles_match_numpy_with_repeats(spark):
             assert abs(got[g][name] - np.quantile(v, q)) < 1e-9
 
 
+@pytest.mark.parametrize("most", [1, 20])
+def test_large_cells_are_split_until_the_quantile_is_exact(spark, monkeypatch, most):
+    monkeypatch.setattr(stats, "MOST_RANKED", most)
+    monkeypatch.setattr(stats, "PARTS", 16)
+    rnd = np.random.default_rng(4)
+    groups = {"near": 1 + rnd.random(3000) / 1e6, "signs": rnd.normal(0, 1, 3000), None: np.repeat([0.0, 2.0], 50),
+              "wide": np.concatenate([-10.0 ** rnd.uniform(-300, 300, 500), 10.0 ** rnd.uniform(-300, 300, 501)])}
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, x double")
+    qs = {"low": 0.0, "q1": 0.25, "p90": 0.9, "high": 1.0}
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "x", qs).collect()}
+    assert {*got} == {*groups}
+    for g, values in groups.items():
+        assert [got[g][name] for name in qs] == pytest.approx([np.quantile(values, q) for q in qs.values()], rel=1e-12)
+
+
+def test_quantiles_of_no_rows(spark):
+    empty = spark.createDataFrame([], "g string, x double")
+    assert exact_quantiles(empty, ["g"], "x", {"p90": 0.9}).count() == 0
+    assert exact_quantiles(empty, [], "x", {"p90": 0.9}).first()["p90"] is None
+
+
 def test_box_summary_whiskers_and_outliers(spark):
     vals = [1.0, 2.0, 2.0, 3.0, 4.0, 100.0, -50.0]
     df = spark.createDataFrame([("a", v) for v in vals], "g string, x double")
