@@ -1,9 +1,9 @@
-"""Licence scans with a positional index of rare licence words.
+"""Licence scans with a positional index of licence words.
 
-A file is reduced to the places of words that licence notices use.  Each notice is looked
-up by its rarest word in the corpus; every such place proposes one position for the whole
-notice.  A position counts if the notice's key phrase stands there word by word, and its
-score is the weight of the notice's other words that stand at their places, too.
+The index lists, for each word, the notices that hold it and where.  A text is reduced to
+the places of indexed words.  Its rarest ones say which notices may stand in it at all;
+each place of a word then votes for the position at which such a notice would begin.
+A position counts if every word of the notice's key phrase voted for it.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from math import log
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.session import cut_lineage
@@ -33,22 +33,24 @@ NAMES = [
     Notice("cc-by", "cc by", "cc by"),
     Notice("mit", "mit license", "mit license"),
 ]
-#: Sentences of common notices, and names of related licences.
+#: Names of related licences, then sentences of common notices.
 NOTICES = [
     Notice("agpl", "gnu affero general public license", "gnu affero general public license"),
+    Notice("cc-by-nc", "cc by nc", "cc by nc"),
+    Notice("cc-by-nd", "cc by nd", "cc by nd"),
+    Notice("cc-by-sa", "cc by sa", "cc by sa"),
+    Notice("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
+    Notice("mpl", "mozilla public license", "mozilla public license"),
     Notice("apache", "licensed under the apache license version 2 0", "apache license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            "binary forms"),
-    Notice("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    Notice("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
-    Notice("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     Notice("gpl", "licensed under the gnu general public license version", "gnu general public license"),
-    Notice("lgpl", "gnu lesser general public license", "gnu lesser general public license"),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy",
            "hereby granted free"),
     Notice("mit", "released under the mit license", "mit license"),
-    Notice("mpl", "subject to the terms of the mozilla public license", "mozilla public license"),
 ]
+#: Share of a notice's word weights that must stand in place for its label.
+LEAST_SHARE = 0.6
 #: Too common to be worth a place in the index; no key phrase holds one.
 COMMON = {"a", "and", "any", "are", "in", "is", "of", "or", "the", "to", "under", "use", "with"}
 WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
@@ -58,10 +60,6 @@ def _indexed(notice: Notice) -> list[tuple[int, str]]:
     return [(k, w) for k, w in enumerate(notice.text.split()) if w not in COMMON]
 
 
-def _key_start(notice: Notice) -> int:
-    return notice.text[:notice.text.index(notice.key)].count(" ")
-
-
 def word_places(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, places): where in each text the indexed words stand, as (at, word) in order."""
     vocabulary = sorted({w for n in NAMES + NOTICES for _, w in _indexed(n)})
@@ -82,59 +80,69 @@ def rarity(places: DataFrame) -> dict[str, float]:
     return {w: log((texts + 1) / (counts.get(w, 0) + 1)) + 1e-6 for n in NAMES + NOTICES for _, w in _indexed(n)}
 
 
-def _stands(start: Column, at: int, word: str) -> Column:
-    return F.exists("places", lambda p: (p["at"] == start + at) & (p["word"] == word))
-
-
-def _starts(notice: Notice, idf: dict[str, float]) -> Column:
-    """Places where the key phrase begins, found from its rarest word."""
-    words = notice.key.split()
-    rarest = max(range(len(words)), key=lambda k: idf[words[k]])
+def postings(idf: dict[str, float]) -> list[tuple]:
+    """(word, notice, label, named, offset, share, in_key, key_words, lead) for each indexed word of each notice.
 
-    def whole(start: Column) -> Column:
-        tests = [_stands(start, k, w) for k, w in enumerate(words) if k != rarest]
-        return F.forall(F.array(*tests), lambda t: t) if tests else F.lit(True)
-
-    found = F.filter("places", lambda p: p["word"] == words[rarest])
-    return F.filter(F.transform(found, lambda p: p["at"] - rarest), whole)
-
-
-def _score(notice: Notice, starts: Column, idf: dict[str, float]) -> Column:
-    """The best share of the notice's word weights at their places around a key phrase; null without one."""
-    first, words = _key_start(notice), _indexed(notice)
-
-    def share(start: Column) -> Column:
-        return sum((F.when(_stands(start, k - first, w), idf[w]).otherwise(0.0) for k, w in words), F.lit(0.0)) / sum(
-            idf[w] for _, w in words)
-
-    return F.array_max(F.transform(starts, share))
+    ``offset`` counts from the key phrase's first word; ``share`` is the word's part of the
+    notice's weight in millionths; ``lead`` is the key phrase's rarest word.
+    """
+    rows = []
+    for number, notice in enumerate(NAMES + NOTICES):
+        key, words = notice.key.split(), _indexed(notice)
+        first, weight = notice.text[:notice.text.index(notice.key)].count(" "), sum(idf[w] for _, w in words)
+        lead = max(key, key=lambda w: (idf[w], w))
+        rows += [(w, number, notice.label, number < len(NAMES), at - first, round(1e6 * idf[w] / weight),
+                  int(0 <= at - first < len(key)), len(key), lead) for at, w in words]
+    return rows
+
+
+def _index(spark: SparkSession, idf: dict[str, float]) -> DataFrame:
+    names = ["word", "notice", "label", "named", "offset", "share", "in_key", "key_words", "lead"]
+    rows = [F.struct(*(F.lit(v).alias(n) for n, v in zip(names, row))) for row in postings(idf)]
+    return spark.range(1).select(F.inline(F.array(*rows)))
+
+
+def _standing(places: DataFrame, idf: dict[str, float]) -> DataFrame:
+    """(row, notice, label, named, start, share): every place where a notice's whole key phrase stands."""
+    index = _index(places.sparkSession, idf)
+    leads = F.array(*(F.lit(w) for w in sorted({row[-1] for row in postings(idf)})))
+    rare = F.array_intersect("places.word", leads)
+    votes = (places.select("row", rare.alias("rare"), "places").where(F.size("rare") > 0)
+             .select("row", "rare", F.inline("places")).join(F.broadcast(index), "word")
+             .where(F.array_contains("rare", F.col("lead"))))
+    return (votes.groupBy("row", "notice", "label", "named", "key_words", (F.col("at") - F.col("offset")).alias("start"))
+            .agg(F.sum("share").alias("share"), F.sum("in_key").alias("found")).where("found = key_words"))
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """Licence labels of every row of (doc_id, text).
 
     ``n_base``, ``first_word`` and ``last_word`` count and locate the phrases in NAMES, and
-    ``base_labels`` names them; ``labels`` adds those of NOTICES.  ``score`` is the mean over
-    the labelled notices of how completely each stands in the text; 0 without any.  Null and
-    empty texts have no words.
+    ``base_labels`` names them; ``labels`` adds those of NOTICES of which enough stands in
+    place.  ``score`` is the mean, over the notices of these labels whose key phrase stands,
+    of how completely each stands in the text; 0 without labels.  Null and empty texts have
+    no words.  Repeated rows and rows without an id are scanned each by itself.
     """
-    places = cut_lineage(word_places(docs))
-    idf = rarity(places)
-    notices = NAMES + NOTICES
-    keys = {n.key: n for n in notices}
-    found = places.withColumns({f"at{k}": _starts(n, idf) for k, n in enumerate(keys.values())})
-    at = {key: F.col(f"at{k}") for k, key in enumerate(keys)}
-    base = F.concat(*(at[n.key] for n in NAMES))
-
-    def labels(some: list[Notice]) -> Column:
-        named = F.array(*(F.when(F.size(at[n.key]) > 0, n.label) for n in some))
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(named))), ",")
-
-    scores = F.array_compact(F.array(*(_score(n, at[n.key], idf) for n in notices)))
-    return (found.withColumns({"base": base, "scores": scores})
-            .select("doc_id", "n_words", F.size("base").cast("long").alias("n_base"),
-                    F.array_min("base").cast("long").alias("first_word"),
-                    F.array_max("base").cast("long").alias("last_word"), labels(NAMES).alias("base_labels"),
-                    labels(notices).alias("labels"),
-                    F.when(F.size("scores") == 0, 0.0).otherwise(F.least(F.lit(1.0), F.aggregate(
-                        "scores", F.lit(0.0), lambda a, b: a + b) / F.size("scores"))).alias("score")))
+    places = cut_lineage(word_places(docs).withColumn("row", F.monotonically_increasing_id()))
+    best = _standing(places, rarity(places)).groupBy("row", "notice", "label", "named").agg(
+        F.count(F.lit(1)).alias("n"), F.min("start").alias("first"), F.max("start").alias("last"),
+        F.least(F.lit(1.0), F.max("share") / 1e6).alias("share"))
+    enough = F.col("named") | (F.col("share") >= LEAST_SHARE)
+    by_label = best.groupBy("row", "label").agg(
+        F.sum(F.when(F.col("named"), F.col("n"))).alias("n"), F.min(F.when(F.col("named"), F.col("first"))).alias("first"),
+        F.max(F.when(F.col("named"), F.col("last"))).alias("last"), F.max("named").alias("named"),
+        F.max(enough).alias("enough"), F.array_sort(F.collect_list("share")).alias("shares")).where("enough")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.collect_set(labels)), ",")
+
+    found = by_label.groupBy("row").agg(
+        F.sum("n").alias("n_base"), F.min("first").alias("first_word"), F.max("last").alias("last_word"),
+        joined(F.when(F.col("named"), F.col("label"))).alias("base_labels"), joined(F.col("label")).alias("labels"),
+        F.array_sort(F.flatten(F.collect_list("shares"))).alias("shares"))
+    total = F.aggregate("shares", F.lit(0.0), lambda a, b: a + b)
+    return places.select("row", "doc_id", "n_words").join(found, "row", "left").select(
+        "doc_id", "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"),
+        F.col("first_word").cast("long"), F.col("last_word").cast("long"),
+        *(F.coalesce(c, F.lit("")).alias(c) for c in ["base_labels", "labels"]),
+        F.when(F.col("shares").isNull(), 0.0).otherwise(F.least(F.lit(1.0), total / F.size("shares"))).alias("score"))

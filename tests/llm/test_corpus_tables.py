@@ -32,6 +32,8 @@ LICENSED = [
     "the mit\tlicense; MIT-License! mit éclicense", "K license apache license", "apache  apache license",
     "Permission is hereby granted, free of charge, to any person obtaining a copy", "gnu general public", "",
     "MİT license", "source and binary forms 12 cc_by",
+    "Redistribution and use in source and binary forms, with or without modification, are permitted",
+    "We read and write binary forms of the tax return",
 ]
 
 
@@ -48,8 +50,44 @@ def test_license_phrases_match_a_plain_version(spark):
         assert row["base_labels"] == ",".join(sorted({label for _, label in starts}))
         assert {*row["base_labels"].split(",")} - {""} <= {*row["labels"].split(",")}
     labels = {r["doc_id"]: (r["labels"], r["score"]) for r in found}
-    assert labels[1][0] == "cc-by,cc-by-nc" and labels[5][0] == "mit" and labels[9][0] == "bsd,cc-by"
-    assert labels[7] == ("", 0.0) and 0 < labels[9][1] < 1 and labels[5][1] == pytest.approx(1.0)
+    assert labels[1][0] == "cc-by,cc-by-nc" and labels[5][0] == "mit" and labels[9][0] == "cc-by"
+    assert labels[10][0] == "bsd" and labels[11] == labels[7] == ("", 0.0)
+    assert 0 < labels[0][1] < 1 and labels[5][1] == pytest.approx(1.0, abs=1e-5)
+
+
+def test_license_notices_match_a_plain_version(spark):
+    random = np.random.default_rng(6)
+    notices = licenses.NAMES + licenses.NOTICES
+    texts = []
+    for k in range(120):  # notices with some words lost or changed, between other words
+        parts = [prose([k, 1], 5).split()]
+        for notice in random.choice(len(notices), 2):
+            words = notices[notice].text.split()
+            parts += [[w if random.random() > k / 400 else "other" for w in words], prose([k, 2], 3).split()]
+        texts.append([w for part in parts for w in part])
+    held = {w: sum(w in t for t in texts) for n in notices for w in n.text.split()}
+    weight = {w: np.log((len(texts) + 1) / (c + 1)) + 1e-6 for w, c in held.items()}
+    found = licenses.scan(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"))
+    seen = {r["doc_id"]: r["labels"] for r in found.collect()}
+    for k, text in enumerate(texts):
+        expected = set()
+        for n in notices:
+            words, key = n.text.split(), n.key.split()
+            first = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
+            rare = [(i, w) for i, w in enumerate(words) if w not in licenses.COMMON]
+            for at in range(len(text)):
+                if text[at:at + len(key)] == key:
+                    stand = sum(weight[w] for i, w in rare
+                                if 0 <= at + i - first < len(text) and text[at + i - first] == w)
+                    if stand >= licenses.LEAST_SHARE * sum(weight[w] for _, w in rare):
+                        expected.add(n.label)
+        assert seen[k] == ",".join(sorted(expected))
+
+
+def test_license_phrases_repeated_many_times(spark):
+    text = "mit license " * 8000
+    row = licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert (row["n_base"], row["first_word"], row["last_word"], row["labels"]) == (8000, 0, 15998, "mit")
 
 
 def test_license_scan_takes_odd_rows(spark, odd_docs):
