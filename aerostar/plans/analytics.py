@@ -175,7 +175,7 @@ def dashboard_filter(star: DataFrame, start=None, end=None, groups=None, wavelen
         cond = cond & (F.col("is_enriched") == 0)
     elif enrichment != "all":
         raise ValueError("enrichment must be 'all', 'enriched' or 'not_enriched'")
-    return star.filter(F.coalesce(cond, F.lit(False)))
+    return star.filter(cond)
 
 
 def fine_year_site_filter(fine: DataFrame, year_from: int | None = None, year_to: int | None = None,
@@ -188,7 +188,7 @@ def fine_year_site_filter(fine: DataFrame, year_from: int | None = None, year_to
         cond = cond & (F.col("Year") <= year_to)
     if sites is not None:
         cond = cond & (F.col("AERONET_Site").isin(list(sites)) if sites else F.lit(False))
-    return fine.filter(F.coalesce(cond, F.lit(False)))
+    return fine.filter(cond)
 
 
 SCATTER_X = ["Angstrom_Exponent", *config.CLIMATE_VARIABLES]

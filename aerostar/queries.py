@@ -28,6 +28,7 @@ from aerostar.plans.star_build import (
     DIM_DATE_COLUMNS, DIM_SITE_COLUMNS, DIM_WAVELENGTH_COLUMNS, FACT_COLUMNS, facts_of,
 )
 from aerostar.plans.star_build import long_readings as _long_readings
+from aerostar.plans.stored_star import read_star, store_star
 from aerostar.plans.warehouse import build_warehouse, table_path
 from aerostar.sources.export import export_csv, read_csv
 from aerostar.sources.station_export import typed_wide_rows as _typed
@@ -106,6 +107,13 @@ def dashboard_filter(spark: SparkSession, data_dir: str, **filters) -> DataFrame
     return A.dashboard_filter(_star(spark, data_dir), **filters)
 
 
+def stored_star(spark: SparkSession, data_dir: str, out_dir: str | None = None, **filters) -> DataFrame:
+    """Store the star by month, site and wavelength, and read it back under the given filters (none by default)."""
+    store = TableStore(spark, out_dir or default_output_root(spark, "stored_star", data_dir))
+    store_star(store, _star(spark, data_dir))
+    return read_star(store, **filters)
+
+
 def dashboard_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, **filters) -> DataFrame:
     """Export the filtered star as CSV, replacing an earlier export; returns the rows read back from it."""
     rows = dashboard_filter(spark, data_dir, **filters)

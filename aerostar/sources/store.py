@@ -75,16 +75,19 @@ class TableStore:
             return None
         return found.where(F.col("load_no") == F.lit(found.agg(F.max("load_no")).first()[0])).drop("load_no")
 
-    def append(self, name: str, df: DataFrame) -> DataFrame:
-        """Add rows to the load under way, and return them as stored."""
+    def append(self, name: str, df: DataFrame, folders_by: str | None = None) -> DataFrame:
+        """Add rows to the load under way, and return them as stored.
+
+        ``folders_by`` names a column whose values get folders of their own; it must stay the same for a table.
+        """
         path = f"{self.path(name)}/load={self.committed() + 1}-{self._run}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").partitionBy(*([folders_by] if folders_by else [])).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def replace(self, name: str, df: DataFrame) -> DataFrame:
+    def replace(self, name: str, df: DataFrame, folders_by: str | None = None) -> DataFrame:
         """Have the load under way replace the table, and return the new rows; readers see them after ``commit``."""
         self._replaced.append(name)
-        return self.append(name, df)
+        return self.append(name, df, folders_by)
 
     def commit(self) -> None:
         """Finish the load under way: all its tables change at once."""
