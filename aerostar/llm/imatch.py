@@ -1,10 +1,10 @@
 """I-Match document fingerprints: hashes of the terms that are neither too common nor too rare.
 
-The lexicon holds the terms whose inverse document frequency lies within a band.  A
-fingerprint has one hash for each of several randomised subsets of the lexicon.  Every
-subset is nested: each next level holds half of the terms.  A text's hash covers its
-sorted distinct terms in the deepest level that still holds any, so a subset covers a few
-terms of short and long texts alike, and texts that share passages agree in part.
+The lexicon holds the terms whose inverse document frequency lies within a band.  It has
+fixed randomised subsets of nine sizes, from a half of the terms down to a 512th.  A
+fingerprint has one hash for each subset, over all of the text's distinct terms in it, in
+sorted order.  Texts that differ in a few terms agree in most subsets; texts that share
+half of their terms still agree in small ones.
 """
 
 from __future__ import annotations
@@ -22,8 +22,11 @@ from aerostar.llm.words import WORDS_AND_MARKS, hash_words, mix, slices
 
 #: Inverse document frequency (natural logarithm) of the lexicon's terms.
 IDF_BAND = (2.0, 7.0)
-SUBSETS = 32
-DIGITS = 4
+#: Each draw makes one subset of every size: the k-th holds a share 2^-k of the lexicon.
+DRAWS = 11
+SIZES = 9
+SUBSETS = DRAWS * SIZES
+DIGITS = 2
 TERMS = np.where(WORDS_AND_MARKS == 1, 1, 0).astype(np.uint8)
 #: Terms that a task counts before it passes them on.
 COUNTED = 2_000_000
@@ -82,8 +85,16 @@ def lexicon(docs: DataFrame, band: tuple[float, float] = IDF_BAND) -> np.ndarray
     return np.sort(chosen.select("term").toPandas()["term"].to_numpy(np.int64).view(np.uint64))
 
 
+def members(term: np.ndarray, draw: int) -> Iterator[np.ndarray]:
+    """For each size, which terms belong to the draw's subset of it; a term's place never depends on a text."""
+    drawn = mix(term + np.uint64((2 * draw + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+    for size in range(1, SIZES + 1):
+        yield drawn & np.uint64((1 << size) - 1) == 0
+        drawn = drawn >> np.uint64(size)
+
+
 def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
-    """``SUBSETS`` hashes of ``DIGITS`` hexadecimal digits for each text.
+    """``SUBSETS`` hashes of ``DIGITS`` hexadecimal digits for each text; 0 where a subset has none of its terms.
 
     A text without terms of the lexicon is hashed over all its terms; one without any term gets zeros.
     """
@@ -94,17 +105,18 @@ def fingerprints(texts: pa.Array, lexicon: np.ndarray) -> list[str]:
     has = np.bincount(text[known], minlength=len(texts)) > 0
     used = known | ~has[text]
     text, term = text[used], term[used]
-    found = np.zeros((len(texts), SUBSETS), np.uint16)
-    if len(text):
-        starts = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1]]))
-        own = np.repeat(np.arange(len(starts)), np.diff([*starts, len(text)]))
-        for k in range(SUBSETS):
-            drawn = mix(term + np.uint64(k * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
-            level = np.frexp(drawn.astype(np.float64))[1]
-            deepest = np.minimum.reduceat(level, starts)
-            covered = np.where(level == deepest[own], drawn, np.uint64(0))
-            found[text[starts], k] = (mix(np.add.reduceat(covered, starts)) >> np.uint64(48)) | np.uint64(1)
-    digits = found.astype(">u2").tobytes().hex()
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    hashed = mix(term)
+    found = np.zeros((len(texts), SUBSETS), np.uint8)
+    for draw in range(DRAWS):
+        for size, chosen in enumerate(members(term, draw)):
+            at = np.flatnonzero(chosen)
+            # Distinct terms are hashed as a set: the sum of their hashes is the same in any order.
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed[at], dtype=np.uint64)])
+            ends = np.searchsorted(at, bounds)
+            value = mix(sums[ends[1:]] - sums[ends[:-1]]) % np.uint64(255) + np.uint64(1)
+            found[:, draw * SIZES + size] = np.where(ends[1:] > ends[:-1], value, 0)
+    digits = found.tobytes().hex()
     width = SUBSETS * DIGITS
     return [digits[k:k + width] for k in range(0, len(digits), width)]
 
@@ -127,8 +139,12 @@ def add_fingerprints(docs: DataFrame, lexicon: np.ndarray, text: str = "text",
 
 
 def likeness(a: str | Column, b: str | Column) -> Column:
-    """Share of equal hashes of two fingerprints, from 0 to 1."""
+    """Estimated share of common terms among all lexicon terms of two texts, from 0 to 1, from their fingerprints.
+
+    With a share s in common, two texts have -log2(1 - s) equal hashes for each draw on average.
+    """
     a, b = (F.col(x) if isinstance(x, str) else x for x in (a, b))
-    same = [(F.substring(a, k * DIGITS + 1, DIGITS) == F.substring(b, k * DIGITS + 1, DIGITS)).cast("int")
-            for k in range(SUBSETS)]
-    return sum(same[1:], same[0]) / F.lit(float(SUBSETS))
+    part = lambda x, at: F.substring(x.cast("binary"), at, F.lit(DIGITS))
+    same = F.filter(F.sequence(F.lit(1), F.lit(SUBSETS * DIGITS), F.lit(DIGITS)), lambda at: (
+        part(a, at) == part(b, at)) & (part(a, at) != F.lit("0" * DIGITS).cast("binary")))
+    return F.when(a == b, 1.0).otherwise(1 - F.pow(F.lit(2.0), -F.size(same) / DRAWS))

@@ -179,6 +179,30 @@ def test_fingerprints_agree_for_equal_texts_and_in_part_for_shared_halves(spark)
     assert near > 0.2 and far < 0.03
 
 
+def test_a_hash_covers_all_terms_of_its_subset_and_no_others():
+    terms = [f"word{k}" for k in range(400)]
+    _, hashes = imatch.distinct_terms(pa.array([" ".join(terms)]))
+    name = {int(imatch.distinct_terms(pa.array([t]))[1][0]): t for t in terms}
+    split = lambda text: np.frombuffer(bytes.fromhex(imatch.fingerprints(pa.array([text]), np.sort(hashes))[0]), np.uint8)
+    whole = split(" ".join(terms) + " unknown")
+    subsets = [{name[int(h)] for h in hashes[inside]} for draw in range(imatch.DRAWS) for inside in imatch.members(hashes, draw)]
+    assert 150 < len(subsets[0]) < 250 and len(set(map(frozenset, subsets))) > 50
+    assert (whole > 0).tolist() == [bool(s) for s in subsets]
+    for gone in terms[::40]:
+        changed = split(" ".join(t for t in reversed(terms) if t != gone)) != whole
+        touched = np.array([gone in s for s in subsets])
+        assert not (changed & ~touched).any() and changed.sum() >= touched.sum() - 2  # one hash in 255 agrees by chance
+
+
+def test_likeness_matches_a_plain_count(spark):
+    random = np.random.default_rng(8)
+    rows = [tuple("".join(f"{v:02x}" for v in random.integers(0, 3, imatch.SUBSETS)) for _ in "ab") for _ in range(50)]
+    rows += [("00" * imatch.SUBSETS,) * 2, ("00" * imatch.SUBSETS, "01" * imatch.SUBSETS)]
+    for a, b, found in spark.createDataFrame(rows, "a string, b string").select("a", "b", imatch.likeness("a", "b")).collect():
+        same = sum(x == y > 0 for x, y in zip(bytes.fromhex(a), bytes.fromhex(b)))
+        assert found == pytest.approx(1.0 if a == b else 1 - 2 ** (-same / imatch.DRAWS))
+
+
 def test_lexicon_holds_exactly_the_terms_within_the_band(spark):
     docs = spark.createDataFrame([("common " + ("mid" if k % 10 == 0 else "") + f" rare{k}",) for k in range(400)], "text string")
     _, mid = imatch.distinct_terms(pa.array(["Mid"]))
@@ -188,7 +212,7 @@ def test_lexicon_holds_exactly_the_terms_within_the_band(spark):
 def test_fingerprints_take_odd_rows(spark, odd_docs):
     lexicon = imatch.lexicon(odd_docs)
     found = {r["doc_id"]: r["fingerprint"] for r in imatch.add_fingerprints(odd_docs, lexicon).collect()}
-    assert found[1] == found[2] == "0" * 128 and found[4] == found[5] != found[3]
+    assert found[1] == found[2] == "0" * 198 and found[4] == found[5] != found[3]
     assert len(imatch.lexicon(odd_docs.limit(0))) == 0
 
 
