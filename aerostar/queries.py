@@ -204,6 +204,18 @@ def site_aod_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return SS.site_aod_trend(_star(spark, data_dir))
 
 
+def site_year_aod_550nm(spark: SparkSession, data_dir: str, target_nm: float = 550) -> DataFrame:
+    """Yearly AOD of each site at one wavelength, with each reading in its latest version."""
+    path = table_path(data_dir, "station_days")
+    wide, bands = _typed(spark, path)
+    return SS.site_year_aod(wide.join(U.outdated_lines(spark.read.parquet(path)), "src_seq", "left_anti"), bands, target_nm)
+
+
+def fine_weather_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fine-particle AOD changes with each weather variable, all others, the site and the season being equal."""
+    return SS.weather_effects(_fine(spark, data_dir))
+
+
 # Reading and keying the station export.
 
 def _wh(spark: SparkSession, data_dir: str):

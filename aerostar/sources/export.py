@@ -25,3 +25,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     Text may hold line breaks, so each file is read as a whole; an export has many files.
     """
     return spark.read.schema(schema).options(**_FORMAT, nullValue="\0", emptyValue="", multiLine=True, lineSep="\n").csv(path)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in a CSV file's first row; none if the file is empty."""
+    return spark.read.options(**_FORMAT, multiLine=True, lineSep="\n").csv(path).columns

@@ -13,6 +13,11 @@ def _located(spark: SparkSession, path: str):
     return files, files.makeQualified(at)
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    files, at = _located(spark, path)
+    return files.exists(at)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     files, at = _located(spark, path)
     return files.exists(at) and files.getFileStatus(at).isDirectory()
