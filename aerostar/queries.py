@@ -570,6 +570,16 @@ def live_trend_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_trend(spark, store, f"{root}/live_trend_checkpoint", f"{root}/live_trend")
 
 
+def stream_outgoing_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that the stream sends on, by topic and position, up to each topic's end marker."""
+    from aerostar.streaming.outputs import publish_messages
+    store = _stream_store(spark, data_dir)
+    root = store.root.rsplit("/", 1)[0]
+    partitions = spark.read.parquet(table_path(data_dir, "obs_messages")).select("partition").distinct().collect()
+    return publish_messages(spark, store, f"{root}/topics_checkpoint", f"{root}/topics",
+                            [r["partition"] for r in partitions])
+
+
 def live_dashboard(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
     """Every figure of the live dashboard, as (figure, row) JSON lines."""
     return A.live_dashboard(_star(spark, data_dir), **filters)
