@@ -84,10 +84,13 @@ class TableStore:
         df.write.mode("overwrite").partitionBy(*([folders_by] if folders_by else [])).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def replace(self, name: str, df: DataFrame, folders_by: str | None = None) -> DataFrame:
-        """Have the load under way replace the table, and return the new rows; readers see them after ``commit``."""
+    def replace(self, name: str, df: DataFrame, **layout) -> DataFrame:
+        """Have the load under way replace the table, and return the new rows; readers see them after ``commit``.
+
+        ``layout`` is passed to ``append``.
+        """
         self._replaced.append(name)
-        return self.append(name, df, folders_by)
+        return self.append(name, df, **layout)
 
     def commit(self) -> None:
         """Finish the load under way: all its tables change at once."""
