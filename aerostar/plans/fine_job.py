@@ -85,7 +85,7 @@ def staged_merge(fine: DataFrame, answers: DataFrame, store: TableStore) -> tupl
 
     fine, answers = staged("raw", fine), staged("weather", answers)
     merged = staged("merged", merge_fine_weather(fine, answers))
-    export_csv(merged, f"{staging}/merged_csv")
+    export_csv(merged, f"{staging}/merged_csv", compressed=True)
     return merged, answers
 
 

@@ -115,10 +115,10 @@ def stored_star(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
 
 def dashboard_export_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None, **filters) -> DataFrame:
-    """Export the filtered star as CSV, replacing an earlier export; returns the rows read back from it."""
+    """Export the filtered star as gzip-compressed CSV, replacing an earlier export; returns the rows read back from it."""
     rows = dashboard_filter(spark, data_dir, **filters)
     path = _store(spark, data_dir, "dashboard", out_dir).path("aod_filtered_data.csv")
-    export_csv(rows, path)
+    export_csv(rows, path, compressed=True)
     return read_csv(spark, path, rows.schema)
 
 

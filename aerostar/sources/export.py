@@ -9,14 +9,17 @@ _FORMAT = {"header": True, "encoding": "UTF-8", "escape": '"', "ignoreLeadingWhi
            "ignoreTrailingWhiteSpace": False}
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False, compressed: bool = False) -> None:
     """Write ``df`` as UTF-8 CSV with a header row.
 
     ``single_file`` gathers the rows into one file; use it only for results of
     a known small size (a filtered selection, a sample), never for whole tables.
+    ``compressed`` writes ``.csv.gz`` files.  Wide tables that repeat a reading's values for
+    every wavelength take many times their stored size as plain text.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_FORMAT, nullValue="", emptyValue='""').csv(path)
+    out.write.mode("overwrite").options(**_FORMAT, nullValue="", emptyValue='""').csv(
+        path, compression="gzip" if compressed else None)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -1,12 +1,19 @@
 """CSV exports come back as they were, whatever their text holds."""
 
+from pathlib import Path
+
 from aerostar import config
+from aerostar import queries as Q
 from aerostar.plans.analytics import fine_climate_scatter
 from aerostar.plans.warehouse import table_path
 from aerostar.sources.export import export_csv, read_csv
 from aerostar.sources.station_export import read_station_csv, typed_wide_rows, typed_wide_rows_from_export
 
 
+def same_rows(a, b):
+    return a.count() == b.count() > 0 and a.exceptAll(b).isEmpty()
+
+
 def test_a_csv_export_is_typed_as_its_table(spark, sf0001, scratch):
     path = table_path(sf0001, "station_days")
     wide = spark.read.parquet(path)
@@ -36,6 +43,16 @@ def test_csv_round_trip(spark, scratch):
     assert [r[0] for r in spark.read.text(f"{scratch}/t.csv").collect()] == ["k,t,x"]
 
 
+def test_the_dashboard_export_takes_no_more_room_than_its_table(spark, sf0001, scratch):
+    def size(folder):
+        return sum(f.stat().st_size for f in Path(folder).rglob("part-*"))
+
+    star = Q.star_view(spark, sf0001)
+    assert same_rows(Q.dashboard_export_csv(spark, sf0001, scratch), star)
+    star.write.option("compression", "none").parquet(f"{scratch}/table")
+    assert 0 < size(f"{scratch}/aod_filtered_data.csv") < 1.5 * size(f"{scratch}/table")
+
+
 def test_fine_scatter_keeps_rows_with_a_value(spark):
     rows = [(1, 20.5, 0.3, 2015, "A"), (2, None, 0.4, 2015, "A"), (3, 20.5, 0.3, 2016, " B")]
     fine = spark.createDataFrame(rows, "Fact_ID long, temperature_2m_mean double, AOD_Value double, Year int, AERONET_Site string")
