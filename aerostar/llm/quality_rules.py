@@ -13,18 +13,23 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerostar.llm.samples import labelled_sample
+from aerostar.llm.samples import one_label
 from aerostar.llm.words import WHITESPACE, hash_words, mix, slices, utf8
+from aerostar.session import cut_lineage
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
-#: Most labelled documents that the forest and its threshold are fitted on.
-SAMPLE_ROWS = 20_000
+#: Trees of the forest, and the number of texts that a tree tells apart.
+TREES = 200
+TREE_ROWS = 256
+#: Steps in which the threshold looks at anomalies.
+CELLS = 1 << 16
 #: Largest share of labelled good documents that the threshold may reject.
 GOOD_LOSS = 0.002
 
@@ -103,9 +108,10 @@ def statistics(counts: dict[str, np.ndarray]) -> np.ndarray:
     return np.clip(np.column_stack(figures), 0.0, 1.0)
 
 
-def _average_path(n: int) -> float:
+def _average_path(n: np.ndarray | float) -> np.ndarray:
     """Mean depth at which a random search tree of ``n`` points ends."""
-    return 0.0 if n < 2 else 2 * (np.log(n - 1) + 0.5772156649) - 2 * (n - 1) / n
+    n = np.maximum(n, 1.0)
+    return np.where(n < 2, 0.0, 2 * (np.log(np.maximum(n - 1, 1)) + 0.5772156649) - 2 * (n - 1) / n)
 
 
 @dataclass
@@ -121,79 +127,145 @@ class Forest:
     usual: float
     threshold: float = 1.0
 
-    def anomaly(self, x: np.ndarray) -> np.ndarray:
-        """0 to 1 for each row; the shorter the mean path, the higher."""
-        total, rows = np.zeros(len(x)), np.arange(len(x))
+    def ends(self, x: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf at which each row ends."""
+        rows = np.arange(len(x))
         for root in self.roots:
             node = np.full(len(x), root)
             for _ in range(self.depth):
                 node = self.child[node, (x[rows, self.feature[node]] >= self.split[node]).astype(np.int64)]
+            yield node
+
+    def anomaly(self, x: np.ndarray) -> np.ndarray:
+        """0 to 1 for each row; the shorter the mean path, the higher."""
+        total = np.zeros(len(x))
+        for node in self.ends(x):
             total += self.length[node]
         return 2.0 ** (-total / len(self.roots) / max(self.usual, 1e-9))
 
+    def count(self, x: np.ndarray) -> np.ndarray:
+        """How many rows end at each node."""
+        return sum((np.bincount(node, minlength=len(self.length)) for node in self.ends(x)),
+                   np.zeros(len(self.length), np.int64))
 
-def grow(x: np.ndarray, trees: int = 200, rows: int = 256, seed: int = 7) -> Forest:
-    """A forest of random splits, each tree over its own draw of ``rows`` of the given rows.
 
-    Splits fall anywhere from 0 to 1, not only between the given rows.  So small differences
-    between usual texts hardly count, and values that no given row has are still set apart.
+def plant(features: int, trees: int = TREES, rows: int = TREE_ROWS, seed: int = 7) -> Forest:
+    """Full trees of random splits, before any text is known.
+
+    Splits fall anywhere from 0 to 1, not only between known texts.  So small differences
+    between usual texts hardly count, and values that no known text has are still set apart.
     """
     random = np.random.default_rng(seed)
-    rows = min(rows, len(x))
     depth = max(1, int(np.ceil(np.log2(max(rows, 2)))))
-    nodes: list[list] = []
-
-    def build(part: np.ndarray, level: int, low: np.ndarray, high: np.ndarray) -> int:
-        me = len(nodes)
-        nodes.append([0, 0.0, me, me, level + _average_path(len(part))])
-        if len(part) > 1 and level < depth:
-            feature = int(random.integers(x.shape[1]))
-            split = random.uniform(low[feature], high[feature])
-            right, here = part[:, feature] >= split, np.arange(x.shape[1]) == feature
-            nodes[me][:4] = (feature, split, build(part[~right], level + 1, low, np.where(here, split, high)),
-                             build(part[right], level + 1, np.where(here, split, low), high))
-        return me
-
-    roots = [build(x[random.choice(len(x), rows, replace=False)], 0, np.zeros(x.shape[1]), np.ones(x.shape[1]))
-             for _ in range(trees if len(x) else 0)]
-    feature, split, left, right, length = map(np.array, zip(*nodes)) if nodes else [np.zeros(0)] * 5
-    return Forest(feature.astype(np.int64), split, np.column_stack([left, right]).astype(np.int64), length,
-                  np.array(roots, np.int64), depth, _average_path(rows))
-
-
-def calibrate(forest: Forest, x: np.ndarray, good: np.ndarray, loss: float = GOOD_LOSS) -> float:
-    """The anomaly from which texts go: the lowest that rejects at most a share ``loss`` of the good ones,
-    placed midway to the next labelled anomaly above."""
-    anomaly = forest.anomaly(x)
-    kept = np.sort(anomaly[good])
-    if not len(kept):
+    size = (2 << depth) - 1
+    feature, split = np.zeros((trees, size), np.int64), np.zeros((trees, size))
+    low, high = np.zeros((trees, 1, features)), np.ones((trees, 1, features))
+    for level in range(depth):
+        here = slice((1 << level) - 1, (2 << level) - 1)
+        # Trees share out figures and places of a split evenly, so few trees see as much as many.
+        turn = random.permuted(np.tile(np.arange(trees), (1 << level, 1)), axis=1).T
+        feature[:, here] = turn % features
+        one = np.arange(features) == feature[:, here, None]
+        part = np.minimum((turn // features + random.random(turn.shape)) / (trees / features), 1.0)
+        split[:, here] = (low * one).sum(2) + part * ((high - low) * one).sum(2)
+        cut = split[:, here, None]
+        low, high = (np.stack(pair, 2).reshape(trees, -1, features) for pair in (
+            (low, np.where(one, cut, low)), (np.where(one, cut, high), high)))
+    node = np.arange(trees * size)
+    inner = node % size < size // 2
+    left = np.where(inner, node + node % size + 1, node)
+    return Forest(feature.ravel(), split.ravel(), np.column_stack([left, left + inner]), np.zeros(trees * size),
+                  node[::size], depth, 0.0)
+
+
+def prune(forest: Forest, counts: np.ndarray, rows: int = TREE_ROWS) -> Forest:
+    """End each branch where it holds no more than one of ``rows`` texts, given how many texts end at each node.
+
+    All texts are counted, and their numbers scaled to ``rows``: a leaf's length is what trees over
+    draws of ``rows`` texts have on average.
+    """
+    held = counts.reshape(len(forest.roots), -1).astype(float)
+    size = held.shape[1]
+    for level in range(forest.depth - 1, -1, -1):
+        below = held[:, (2 << level) - 1:(4 << level) - 1]
+        held[:, (1 << level) - 1:(2 << level) - 1] = below[:, ::2] + below[:, 1::2]
+    n = held[0, 0]
+    rows = min(rows, n)
+    depth = max(1, int(np.ceil(np.log2(max(rows, 2)))))
+    held = (held * (rows / n)).ravel()
+    node = np.arange(len(held))
+    level = np.floor(np.log2(node % size + 1)).astype(np.int64)
+    leaf = (held <= 1) | (level >= depth)
+    return Forest(forest.feature, forest.split, np.where(leaf[:, None], node[:, None], forest.child),
+                  level + _average_path(held), forest.roots, depth, float(_average_path(rows)))
+
+
+def grow(x: np.ndarray, trees: int = TREES, rows: int = TREE_ROWS, seed: int = 7) -> Forest:
+    """A forest over the given rows."""
+    forest = plant(x.shape[1], trees, rows, seed)
+    return prune(forest, forest.count(x), rows)
+
+
+def calibrate(good: np.ndarray, last: np.ndarray, first: np.ndarray, loss: float = GOOD_LOSS) -> float:
+    """The anomaly from which texts go: the lowest that rejects at most a share ``loss`` of the good ones.
+
+    The arrays describe steps of rising anomaly: the number of good texts, the largest anomaly of
+    a good one, and the smallest of any.  The threshold lies midway to the next step above.
+    """
+    if not good.sum():
         return 1.0
-    last = kept[len(kept) - 1 - int(loss * len(kept))]
-    above = anomaly[anomaly > last]
-    return float((last + above.min()) / 2) if len(above) else 1.0
+    above = good.sum() - np.cumsum(good)
+    at = np.flatnonzero((good > 0) & (above <= int(loss * good.sum())))[0]
+    return float((last[at] + first[at + 1]) / 2) if at + 1 < len(good) else 1.0
+
+
+FIGURES = [f"x{k}" for k in range(6)]
 
 
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        yield pa.RecordBatch.from_pydict({"label": batch["label"].cast(pa.int64())} | measure(batch["text"]))
+        counts = measure(batch["text"])
+        usable = pa.array(~base_failed(counts))
+        found = {"doc_id": batch["doc_id"]} | dict(zip(FIGURES, map(pa.array, statistics(counts).T)))
+        yield pa.RecordBatch.from_pydict(found).filter(usable)
+
+
+def _figures(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch[c].to_numpy() for c in FIGURES])
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = SAMPLE_ROWS, allowed=None) -> Forest | None:
-    """Fit forest and threshold on the counts of at most ``most`` labelled documents that pass the fixed rules.
+def fit(docs: DataFrame, labels: DataFrame, allowed=None) -> Forest | None:
+    """Fit forest and threshold on the counts of all labelled documents that pass the fixed rules.
 
     The forest learns from the good ones, the threshold from all.  None without good
-    documents; then only the fixed rules reject.
+    documents; then only the fixed rules reject.  Only sums of fixed size reach Spark's driver:
+    texts per leaf of the forest, and per step of anomaly.
     """
-    sample = labelled_sample(docs, labels, most, allowed=allowed).select("text", "label")
-    rows = sample.mapInArrow(_measured, ", ".join(f"{c} long" for c in ["label", *COUNTS, *MORE])).toPandas()
-    counts = {c: rows[c].to_numpy() for c in [*COUNTS, *MORE]}
-    usable = ~base_failed(counts)
-    if not (usable & (rows["label"].to_numpy() == 1)).any():
+    docs = docs.select("doc_id", "text")
+    schema = T.StructType([docs.schema["doc_id"], *(T.StructField(c, T.DoubleType()) for c in FIGURES)])
+    known = cut_lineage(docs.mapInArrow(_measured, schema).join(one_label(labels, allowed=allowed), "doc_id")
+                        .select((F.col("label") == 1).alias("good"), *FIGURES))
+    planted = plant(len(FIGURES))
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((planted.count(_figures(batch)) for batch in batches), np.zeros(len(planted.length), np.int64))
+        node = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_pydict({"node": node, "n": counts[node]})
+
+    held = known.where("good").mapInArrow(leaves, "node long, n long").groupBy("node").agg(F.sum("n").alias("n")).toPandas()
+    if held.empty:
         return None
-    order = np.lexsort([*statistics(counts)[usable].T, rows["label"][usable]])
-    x, good = statistics(counts)[usable][order], rows["label"].to_numpy()[usable][order] == 1
-    forest = grow(x[good])
-    forest.threshold = calibrate(forest, x, good)
+    forest = prune(planted, np.bincount(held["node"], held["n"], len(planted.length)))
+
+    def anomalies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"good": batch["good"], "anomaly": forest.anomaly(_figures(batch))})
+
+    steps = (known.mapInArrow(anomalies, "good boolean, anomaly double")
+             .groupBy(F.floor(F.col("anomaly") * CELLS).alias("step"))
+             .agg(F.count_if("good").alias("good"), F.max(F.when(F.col("good"), F.col("anomaly"))).alias("last"),
+                  F.min("anomaly").alias("first")).toPandas().sort_values("step"))
+    forest.threshold = calibrate(*(steps[c].to_numpy() for c in ("good", "last", "first")))
     return forest
 
 

@@ -105,6 +105,17 @@ def test_forest_path_lengths_match_a_plain_walk():
         assert forest.anomaly(row[None])[0] == pytest.approx(2 ** (-np.mean(paths) / forest.usual))
 
 
+def test_forest_counts_every_labelled_document(spark):
+    rows = [(k, " ".join(WORDS) + " " + " ".join(WORDS[::-1])) for k in range(21_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    held = []
+    prune = quality_rules.prune
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality_rules, "prune", lambda forest, counts: held.append(counts.sum()) or prune(forest, counts))
+        assert quality_rules.fit(docs, labelled(spark, docs, F.lit(False))) is not None
+    assert held == [21_000 * quality_rules.TREES]
+
+
 def test_forest_knows_kinds_of_junk_that_no_label_showed(spark):
     data = os.environ["TEST_DATA_DIR"] + "/sf0.01/"
     docs, labels = (spark.read.parquet(f"{data}{name}.parquet") for name in ("documents", "labels"))
