@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from aerostar.operators.ordering import block_offsets, number_by_batch, rank_unique
+from aerostar.operators.ordering import block_offsets, number_by_batch, rank_positions, rank_unique
 
 
 def test_rank_unique_matches_sorted_positions(spark):
@@ -32,3 +32,15 @@ def test_number_by_batch_orders_by_batch_then_key(spark):
     got = number_by_batch(df, "first_batch", [F.col("name").asc_nulls_last()], "id", start=10).collect()
     ids = {(r["first_batch"], r["name"]): r["id"] for r in got}
     assert ids == {(0, "y"): 11, (0, "z"): 12, (1, None): 13, (3, "a"): 14, (3, "b"): 15, (7, "c"): 16}
+
+
+def test_positions_without_gaps_are_ranked_in_place(spark):
+    def ranks(keys):
+        df = spark.createDataFrame([(k,) for k in keys], "k long")
+        found = rank_positions(df, "k", "r")
+        return {(r["k"], r["r"]) for r in found.collect()}, "Exchange" in found._jdf.queryExecution().toString()
+
+    dense = [*range(32_000, 33_500)]
+    assert ranks(dense[::-1]) == ({(k, k - 32_000) for k in dense}, False)
+    assert ranks([7, 3, 4, 40_000]) == ({(3, 0), (4, 1), (7, 2), (40_000, 3)}, True)
+    assert ranks([1, 1, 3])[1] and ranks([1, 1, 4, 4])[1] and ranks([1, None, 3])[1]
