@@ -80,7 +80,7 @@ def staged_merge(fine: DataFrame, answers: DataFrame, store: TableStore) -> tupl
     staging = f"{store.root}/staging/{uuid.uuid4().hex}"
 
     def staged(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{staging}/{name}")
+        df.write.option("compression", "zstd").parquet(f"{staging}/{name}")
         return df.sparkSession.read.parquet(f"{staging}/{name}")
 
     fine, answers = staged("raw", fine), staged("weather", answers)

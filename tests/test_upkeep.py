@@ -66,3 +66,9 @@ def test_incomplete_rows_are_set_aside(spark, sf0001, scratch):
     with pytest.raises(fine_job.JobRefused):
         fine_job.load_complete_rows(fine, answers.limit(0), facts, TableStore(spark, f"{scratch}/refused"))
     assert TableStore(spark, f"{scratch}/refused").read("quarantine") is None
+
+
+def test_accounts_hold_for_an_export_that_grew_between_two_loads(spark, sf0001, scratch):
+    Q.grown_export_load(spark, sf0001, 250, scratch)  # the first load's third batch stays short
+    found = Q.warehouse_reconciliation(spark, sf0001, scratch)
+    assert found.agg(F.sum("n_loaded")).first()[0] == TableStore(spark, scratch).read("fact").count() > 0
