@@ -7,13 +7,17 @@ a join is repaired by re-encoding outwards to the next blank on either side, fro
 the chunks' own ids agree with those of the whole text.
 
 This holds for tokenizers that drop white space before they merge, so that no token
-spans a blank.  New words are remembered too: most of a new chunk is known words.
+spans a blank.  New words are remembered too: most of a new chunk is known words.  Where the
+tokenizer ignores case and parts letters from the marks behind them, "River," needs no encoding
+of its own once "river" and "," are known.
 """
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +33,10 @@ CUT_BITS = 8
 BLANKS = frozenset(b" \t\n\v\f\r")
 #: Entries that a worker remembers; the least recently used half goes when they are full.
 KNOWN_WORDS = 600_000
+KNOWN_STEMS = 1_000_000
 KNOWN_CHUNKS = 40_000
+#: Marks that often end a word.
+MARKS = b".,;:!?"
 
 
 def chunk_ends(data: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -70,12 +77,36 @@ class Codec:
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.word = Recent(KNOWN_WORDS, self._word)
+        self.stem = Recent(KNOWN_STEMS, self._stem)
         self.chunk = Recent(KNOWN_CHUNKS, self._chunk)
         self.names = [self.tokenizer.id_to_token(i) or ""
                       for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
 
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        self.parts_marks = splitter is not None and all(
+            [at for _, at in splitter.pre_tokenize_str(f"a{mark}")] == [(0, 1), (1, 2)] for mark in MARKS.decode())
+        # Lower-case letters that the tokenizer neither changes nor splits can go straight to its merges.
+        self.merges = self.tokenizer.model if (
+            self.ignores_case and normalizer.normalize_str(ascii_lowercase) == ascii_lowercase and splitter is not None
+            and splitter.pre_tokenize_str(ascii_lowercase) == [(ascii_lowercase, (0, 26))]
+            and not any(token.content.isalpha() for token in self.tokenizer.get_added_tokens_decoder().values())) else None
+
+    def _stem(self, word: bytes) -> bytes:
+        if self.merges is not None and word.isalpha() and word.islower():
+            ids = [token.id for token in self.merges.tokenize(word.decode())]
+        else:
+            ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
     def _word(self, word: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        stem = word.rstrip(MARKS) if self.parts_marks else word
+        if not stem[-1:].isalpha():  # marks behind other marks may merge with them
+            return self.stem(word)
+        marks = word[len(stem):]
+        if self.ignores_case and stem.isalpha():
+            stem = stem.lower()
+        return self.stem(stem) + self.stem(marks) if marks else self.stem(stem)
 
     def _chunk(self, chunk: bytes) -> tuple[bytes, bytes, bytes | None]:
         """What stands before the first blank, the ids of the words between, what stands after the last blank."""
@@ -84,7 +115,8 @@ class Codec:
         if len(head) == len(chunk):
             return head, b"", None
         tail = words.pop() if words and chunk[-1] not in BLANKS else b""
-        return head, b"".join(map(self.word, words)), tail
+        known = self.word.new.get
+        return head, b"".join([known(word) or self.word(word) for word in words]), tail
 
     def encode(self, chunks: list[bytes]) -> bytes:
         """Ids of the text that the chunks make up."""

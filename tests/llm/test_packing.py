@@ -3,10 +3,11 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from aerostar.llm import packing
+from aerostar.llm import bpe, packing
 from aerostar.llm.packing import Piece, differencing, sequences
 
 
@@ -64,3 +65,15 @@ def test_packed_ids_are_the_tokenizer_s(spark):
 def test_packing_nothing(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
+
+
+def test_known_words_are_not_encoded_again_in_other_case_or_before_marks(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, codec, encoded = Tokenizer.from_file(path), bpe.Codec(path), []
+    make = codec.stem.make
+    monkeypatch.setattr(codec.stem, "make", lambda word: encoded.append(word) or make(word))
+    # Made up: marks that merge with those before them, contractions, special tokens and letters beyond ASCII.
+    texts = ["river River, RIVER. river!", "river)., it's. IT'S <|endoftext|>. <|ENDOFTEXT|>. Über. über, 漢字. x2. ..., a.b."]
+    for text, ids in zip(texts, bpe.encode_texts(pa.array(texts), codec)):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded[:4] == [b"river", b",", b".", b"!"] and encoded.count(b"river") == 1
