@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from aerostar.operators.ordering import block_offsets, number_by_batch, rank_positions, rank_unique
+from aerostar.operators.ordering import block_offsets, number_by_batch, rank_positions, rank_unique, tasks_for
 
 
 def test_rank_unique_matches_sorted_positions(spark):
@@ -44,3 +44,10 @@ def test_positions_without_gaps_are_ranked_in_place(spark):
     assert ranks(dense[::-1]) == ({(k, k - 32_000) for k in dense}, False)
     assert ranks([7, 3, 4, 40_000]) == ({(3, 0), (4, 1), (7, 2), (40_000, 3)}, True)
     assert ranks([1, 1, 3])[1] and ranks([1, 1, 4, 4])[1] and ranks([1, None, 3])[1]
+
+
+def test_tasks_grow_with_the_rows_that_they_sort(spark):
+    assert tasks_for(spark.range(0), 10) == 1
+    assert tasks_for(spark.range(1_000), 10) == 100
+    assert tasks_for(spark.range(4_000), 10) == 200
+    assert tasks_for(spark.range(20_000), 10) == 500
