@@ -253,21 +253,27 @@ def kpi_overview(star: DataFrame) -> DataFrame:
     )
 
 
-def fine_aod_p90(fine: DataFrame) -> DataFrame:
-    """Exact interpolated 90th percentile of AOD and the number of values (one row)."""
-    q = exact_quantiles(fine.select("AOD_Value"), [], "AOD_Value", {"p90": 0.9})
+def _p90(fine: DataFrame) -> DataFrame:
+    return exact_quantiles(fine.select("AOD_Value"), [], "AOD_Value", {"p90": 0.9}).select("p90")
+
+
+def fine_aod_p90(fine: DataFrame, p90: DataFrame | None = None) -> DataFrame:
+    """Exact interpolated 90th percentile of AOD and the number of values (one row).
+
+    Here and below, ``p90`` is that percentile if it is known already.
+    """
     # A global aggregate yields one row even over no input, so p90 is then NULL.
     n = fine.agg(F.count("AOD_Value").alias("n"))
-    return n.crossJoin(F.broadcast(q.select("p90"))).select("p90", "n")
+    return n.crossJoin(F.broadcast(p90 or _p90(fine))).select("p90", "n")
 
 
-def kpi_fine(fine: DataFrame) -> DataFrame:
+def kpi_fine(fine: DataFrame, p90: DataFrame | None = None) -> DataFrame:
     base = fine.agg(
         F.avg("AOD_Value").alias("mean_aod"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("AERONET_Site").alias("n_sites"),
     )
-    p = fine_aod_p90(fine).select("p90")
+    p = fine_aod_p90(fine, p90).select("p90")
     return base.crossJoin(F.broadcast(p)).select("mean_aod", "n_rows", "n_sites", "p90")
 
 
@@ -317,10 +323,9 @@ def climate_heatmap(fine: DataFrame, x: str = "temperature_2m_mean", y: str = "r
     )
 
 
-def high_low_split(fine: DataFrame) -> DataFrame:
+def high_low_split(fine: DataFrame, p90: DataFrame | None = None) -> DataFrame:
     """Label each row 'high' when its AOD reaches the 90th percentile, else 'low'."""
-    p = exact_quantiles(fine.select("AOD_Value"), [], "AOD_Value", {"p90": 0.9}).select("p90")
-    return fine.crossJoin(F.broadcast(p)).select(
+    return fine.crossJoin(F.broadcast(p90 or _p90(fine))).select(
         "Fact_ID", "AOD_Value",
         F.when(F.col("AOD_Value") >= F.col("p90"), "high").otherwise("low").alias("AOD_group"),
     )
@@ -329,10 +334,9 @@ def high_low_split(fine: DataFrame) -> DataFrame:
 BOX_VARIABLES = [*config.CLIMATE_VARIABLES, "Precipitable_Water"]
 
 
-def climate_box_high_low(fine: DataFrame, v: str = "temperature_2m_mean") -> DataFrame:
+def climate_box_high_low(fine: DataFrame, v: str = "temperature_2m_mean", p90: DataFrame | None = None) -> DataFrame:
     _check_var(v, BOX_VARIABLES)
-    p = exact_quantiles(fine.select("AOD_Value"), [], "AOD_Value", {"p90": 0.9}).select("p90")
-    labelled = fine.crossJoin(F.broadcast(p)).select(
+    labelled = fine.crossJoin(F.broadcast(p90 or _p90(fine))).select(
         F.when(F.col("AOD_Value") >= F.col("p90"), "high").otherwise("low").alias("AOD_group"),
         F.col(v).alias("__v"),
     )
@@ -405,13 +409,14 @@ def fine_dashboard(fine: DataFrame, year_from: int | None = None, year_to: int |
                    sites: list[str] | None = None, v: str = "temperature_2m_mean") -> DataFrame:
     """Every figure of the static fine-particle dashboard under one year range and site list."""
     f = cut_lineage(fine_year_site_filter(fine, year_from, year_to, sites))
+    p90 = cut_lineage(_p90(f))
     return _all_figures({
-        "kpi_fine": kpi_fine(f),
+        "kpi_fine": kpi_fine(f, p90),
         "fine_daily_mean": fine_daily_mean(f),
         "fine_site_profile": fine_site_profile(f),
         "fine_climate_scatter": fine_climate_scatter(f, v),
         "climate_heatmap": climate_heatmap(f),
-        "high_low_split": high_low_split(f),
-        "climate_box_high_low": climate_box_high_low(f, v),
+        "high_low_split": high_low_split(f, p90),
+        "climate_box_high_low": climate_box_high_low(f, v, p90),
         "monthly_resample": monthly_resample(f, v),
     })
